@@ -13,6 +13,12 @@ distributed steps:
 3. a running count over each band, small by construction, which locates the
    exact ranks ``floor(p * (n - 1))`` and ``ceil(p * (n - 1))``.
 
+With accuracy ``A`` the approximate quantiles are within ``n / A`` ranks of
+their targets, and the bands reach ``3 n / A`` ranks to either side, so for
+``n >= A`` both exact ranks lie inside a band of about ``8 n / A`` rows.  Groups
+of at most ``exact_below`` values (which must be at least ``A``) use the whole
+group as the band: still bounded, and exact for any size.
+
 The result is interpolated linearly between those two order statistics.  If a
 band ever failed to contain its ranks the job stops with an error instead of
 returning a wrong value.
@@ -28,6 +34,7 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_NAMES = ("min", "q1", "median", "q3", "max")
 DEFAULT_ACCURACY = 10_000
+DEFAULT_EXACT_BELOW = 50_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -66,7 +73,8 @@ def _finish(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
 
 
 def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
-                        accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                        accuracy: int = DEFAULT_ACCURACY,
+                        exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
     """Exact min, quartiles (linear interpolation) and max of each measure, per group.
 
     ``names`` maps each input column to the suffix of its output columns:
@@ -75,6 +83,8 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
     group whose values are all null gets nulls.  Every group present in ``df``
     (null keys included) has one output row.
     """
+    if exact_below < accuracy:
+        raise ValueError("exact_below must be at least the accuracy")
     long = _stack(df, groups, list(names))
     keys = [*groups, "_measure"]
     margin = 3.0 / accuracy
@@ -92,9 +102,14 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
         for i, p in enumerate(QUARTILES)])).alias("_t")).select(
         *keys, "_n", "_t._p", "_t._lo_v", "_t._hi_v")
     pos = F.col("_p") * (F.col("_n") - 1)
+    small = F.col("_n") <= F.lit(exact_below)
     targets = targets.select(*keys, "_p", F.floor(pos).alias("_lo_rank"),
                              F.ceil(pos).alias("_hi_rank"),
-                             (pos - F.floor(pos)).alias("_frac"), "_lo_v", "_hi_v")
+                             (pos - F.floor(pos)).alias("_frac"),
+                             F.when(small, F.lit(float("-inf"))).otherwise(F.col("_lo_v"))
+                             .alias("_lo_v"),
+                             F.when(small, F.lit(float("inf"))).otherwise(F.col("_hi_v"))
+                             .alias("_hi_v"))
 
     # Values inside each band, counted per distinct value; values below the band
     # collapse into one row with a null value.  Rows above the band are dropped.
