@@ -50,9 +50,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def _stack(df: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
-    long = df.select(*groups, *[F.col(v).cast("double").alias(v) for v in values]).unpivot(
+    """Long form (groups..., ``_measure``, ``_v``); null values are kept so that
+    every group appears in the per-group statistics."""
+    return df.select(*groups, *[F.col(v).cast("double").alias(v) for v in values]).unpivot(
         list(groups), list(values), "_measure", "_v")
-    return long.where(F.col("_v").isNotNull())
 
 
 def _wide(stats_long: DataFrame, groups: Sequence[str], names: Mapping[str, str]) -> list[Column]:
@@ -64,12 +65,10 @@ def _wide(stats_long: DataFrame, groups: Sequence[str], names: Mapping[str, str]
     return cols
 
 
-def _finish(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
+def _finish(groups: Sequence[str], names: Mapping[str, str],
             stats_long: DataFrame) -> DataFrame:
     wide = stats_long.groupBy(*groups).agg(*_wide(stats_long, groups, names))
-    all_groups = df.select(*groups).distinct()
-    out = null_safe_join(all_groups, wide, groups, "left")
-    return out.select(*groups, *[f"{s}_{suffix}" for suffix in names.values() for s in STAT_NAMES])
+    return wide.select(*groups, *[f"{s}_{suffix}" for suffix in names.values() for s in STAT_NAMES])
 
 
 def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
@@ -85,7 +84,9 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
     """
     if exact_below < accuracy:
         raise ValueError("exact_below must be at least the accuracy")
-    long = _stack(df, groups, list(names))
+    # The input is read twice (statistics, then bands): materialize its projection
+    # once in the shared checkpoint folder, which also cuts the lineage.
+    long = _stack(df, groups, list(names)).checkpoint(eager=True)
     keys = [*groups, "_measure"]
     margin = 3.0 / accuracy
     probes = []
@@ -113,7 +114,8 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
 
     # Values inside each band, counted per distinct value; values below the band
     # collapse into one row with a null value.  Rows above the band are dropped.
-    in_band = null_safe_join(long, targets, keys).where(F.col("_v") <= F.col("_hi_v"))
+    in_band = null_safe_join(long.where(F.col("_v").isNotNull()), targets, keys).where(
+        F.col("_v") <= F.col("_hi_v"))
     tkeys = [*keys, "_p", "_lo_rank", "_hi_rank", "_frac"]
     band = in_band.groupBy(*tkeys, F.when(F.col("_v") >= F.col("_lo_v"), F.col("_v"))
                            .alias("_bv")).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -141,7 +143,7 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
         F.struct(F.lit("min").alias("_stat"), F.col("_min").alias("_value")),
         F.struct(F.lit("max").alias("_stat"), F.col("_max").alias("_value")))).alias("_e")
     ).select(*keys, "_e._stat", "_e._value")
-    return _finish(df, groups, names, quartiles.unionByName(extremes))
+    return _finish(groups, names, quartiles.unionByName(extremes))
 
 
 def approx_five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
@@ -164,4 +166,4 @@ def approx_five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapp
         F.struct(F.lit("q3").alias("_stat"), F.col("_q")[2].alias("_value")),
         F.struct(F.lit("max").alias("_stat"), F.col("_max").alias("_value")))).alias("_e")
     ).select(*keys, "_e._stat", "_e._value")
-    return _finish(df, groups, names, stats_long)
+    return _finish(groups, names, stats_long)
