@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardscope.functions.temporal import micros_between, micros_to_days
 from wardscope.plans import defaults as D
@@ -49,7 +51,7 @@ def stream_vital_signs(charting: DataFrame, d_items: DataFrame, out_dir: str,
     sink = f"{out_dir}/rows"
     _run(rows.writeStream.format("parquet").option("path", sink).outputMode("append"),
          f"{out_dir}/checkpoint")
-    return spark.read.parquet(sink)
+    return spark.read.schema(rows.schema).parquet(sink)
 
 
 def _versioned_sink(out_dir: str):
@@ -63,9 +65,15 @@ def _versioned_sink(out_dir: str):
     return write
 
 
-def _latest_version(spark: SparkSession, out_dir: str, keys: Sequence[str],
-                    values: Sequence[str]) -> DataFrame:
-    updates = spark.read.parquet(f"{out_dir}/updates")
+def _latest_version(spark: SparkSession, out_dir: str, schema: StructType,
+                    keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    try:
+        updates = spark.read.parquet(f"{out_dir}/updates")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        # Nothing has arrived yet.
+        return spark.createDataFrame([], schema)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
@@ -90,7 +98,7 @@ def stream_vital_latest(charting: DataFrame, out_dir: str,
                         F.col("_last.valuenum").alias("last_value"), "n_values")
     _run(out.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir)),
          f"{out_dir}/checkpoint")
-    return _latest_version(spark, out_dir, ["hadm_id", "itemid"],
+    return _latest_version(spark, out_dir, out.schema, ["hadm_id", "itemid"],
                            ["last_charttime", "last_value", "n_values"])
 
 
@@ -110,6 +118,7 @@ def stream_unit_time(moves: DataFrame, out_dir: str,
         F.sum(micros_between("intime", "outtime")).alias("unit_micros"))
     _run(per_unit.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir)),
          f"{out_dir}/checkpoint")
-    current = _latest_version(spark, out_dir, ["hadm_id", "curr_careunit"], ["unit_micros"])
+    current = _latest_version(spark, out_dir, per_unit.schema, ["hadm_id", "curr_careunit"],
+                              ["unit_micros"])
     return current.select("hadm_id", "curr_careunit",
                           micros_to_days("unit_micros").alias("unit_days"))
