@@ -175,3 +175,20 @@ def test_days_between_keeps_negative_and_fraction(spark):
     df = spark.createDataFrame([(datetime(2100, 1, 2), datetime(2100, 1, 1, 12))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(days_between("a", "b")).collect()[0][0] == pytest.approx(-0.5)
+
+
+def test_durations_ignore_session_time_zone(spark):
+    df = spark.createDataFrame([
+        (datetime(2100, 3, 14, 1, 30), datetime(2100, 3, 14, 3, 30, 0, 250000)),
+        (datetime(2100, 11, 7, 0, 59, 59, 999999), datetime(2100, 11, 7, 2)),
+        (datetime(2100, 1, 2), datetime(2099, 12, 31, 23)),
+    ], "a timestamp_ntz, b timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hours = [r[0] for r in df.select(days_between("a", "b") * 24).collect()]
+        ages = [r[0] for r in df.select(calendar_age("a", "b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == pytest.approx([2.0 + 0.25 / 3600, 1 + 1e-6 / 3600, -25.0], abs=1e-12)
+    assert ages == [0, 0, -1]

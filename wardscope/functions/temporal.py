@@ -17,9 +17,23 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _time_of_day_micros(ts: Column) -> Column:
+    # Microseconds since midnight, read from the wall-clock fields.
+    seconds = F.date_part(F.lit("SECOND"), ts)  # decimal seconds with the fraction
+    return (F.hour(ts).cast("long") * MICROS_PER_HOUR + F.minute(ts).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Exact ``end - start`` in microseconds; null when either side is null."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """Exact ``end - start`` in microseconds; null when either side is null.
+
+    Computed from calendar days and wall-clock fields, so zone-less timestamps
+    are never converted through the session time zone (whose daylight-saving
+    changes would otherwise add or remove an hour).
+    """
+    start, end = _c(start), _c(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * MICROS_PER_DAY + _time_of_day_micros(end) - _time_of_day_micros(start)
 
 
 def micros_to_days(micros: str | Column) -> Column:
@@ -48,9 +62,8 @@ def age_by_days(dob: str | Column, at: str | Column) -> Column:
 def _month_day_time_key(ts: Column) -> Column:
     # Position within the calendar year as one comparable number:
     # month, day of month and time of day in microseconds.
-    time_of_day = F.timestamp_diff("MICROSECOND", F.date_trunc("day", ts), ts)
     return (F.month(ts).cast("long") * 100 + F.dayofmonth(ts)) * F.lit(MICROS_PER_DAY) \
-        + time_of_day
+        + _time_of_day_micros(ts)
 
 
 def calendar_age(dob: str | Column, at: str | Column) -> Column:

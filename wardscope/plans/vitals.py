@@ -37,45 +37,43 @@ def labelled_measurements(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_IT
     return rows.join(items, "itemid")
 
 
-def _with_elapsed_hours(rows: DataFrame, out_col: str, salt_buckets: int = 32) -> DataFrame:
-    """Add hours since the earliest ``charttime`` of the row's admission.
-
-    The earliest time per admission is a partial aggregate; joining it back uses
-    a salted join for admissions holding more than 1/64 of the rows.
+def _attach_admissions(rows: DataFrame, admissions: DataFrame | None,
+                       salt_buckets: int = 32) -> DataFrame:
+    """Attach each row's admission facts and the admission's first ``charttime``.
+
+    One partial aggregate gives every admission's first time and row count; it
+    is narrowed to ``admissions`` (a per-admission table, such as the anchors)
+    when given.  A single salted join then both keeps the rows of those
+    admissions and attaches their facts, spreading admissions that hold more
+    than 1/64 of the rows over ``salt_buckets`` tasks.
     """
-    firsts = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
-                                         F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(firsts, "hadm_id", "_n")
-    joined = salted_join(rows, firsts.select("hadm_id", "_first"), "hadm_id", hot,
-                         salt_col="row_id", salt_buckets=salt_buckets)
-    return joined.withColumn(out_col, micros_to_hours(micros_between("_first", "charttime"))) \
-        .drop("_first")
+    per_adm = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
+                                          F.count(F.lit(1)).alias("_n"))
+    if admissions is not None:
+        per_adm = per_adm.join(admissions, "hadm_id")
+    hot = hot_keys(per_adm, "hadm_id", "_n")
+    return salted_join(rows, per_adm.drop("_n"), "hadm_id", hot, salt_col="row_id",
+                       salt_buckets=salt_buckets)
+
+
+def _hours_since_first() -> Column:
+    return micros_to_hours(micros_between("_first", "charttime"))
 
 
 def vital_signs(t: ClinicalTables, anchors: DataFrame,
                 itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
     """Labelled measurements of the chosen items in each anchor admission."""
-    return vital_sign_rows(t, anchors, itemids).drop("row_id")
-
-
-def vital_sign_rows(t: ClinicalTables, anchors: DataFrame,
-                    itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
-    """Like :func:`vital_signs`, keeping ``row_id`` for later joins."""
-    rows = labelled_measurements(t, itemids)
-    # Anchors hold one row per admission; a hot admission among them is split.
-    counts = rows.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(counts, "hadm_id", "_n")
-    anchored = salted_join(rows.drop("subject_id"), anchors, "hadm_id", hot, salt_col="row_id")
-    return anchored.select("row_id", "subject_id", "hadm_id", *VITAL_COLS)
+    rows = labelled_measurements(t, itemids).drop("subject_id")
+    return _attach_admissions(rows, anchors).select("subject_id", "hadm_id", *VITAL_COLS)
 
 
 def vital_timeline(t: ClinicalTables, anchors: DataFrame,
                    itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
     """Vital signs plus ``hours_since_admission``: hours since the admission's first
     selected measurement (not since admission time), so the earliest row has 0."""
-    rows = vital_sign_rows(t, anchors, itemids)
-    timed = _with_elapsed_hours(rows, "hours_since_admission")
-    return timed.select("subject_id", "hadm_id", *VITAL_COLS, "hours_since_admission")
+    rows = labelled_measurements(t, itemids).drop("subject_id")
+    return _attach_admissions(rows, anchors).select(
+        "subject_id", "hadm_id", *VITAL_COLS, _hours_since_first().alias("hours_since_admission"))
 
 
 def panel_of(itemid: Column, panels: Mapping[str, Sequence[int]]) -> Column:
@@ -133,8 +131,8 @@ def all_admission_vital_signs(t: ClinicalTables,
                               itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
     """Labelled vital-sign series of every admission with hours since its first one."""
     rows = labelled_measurements(t, itemids)
-    timed = _with_elapsed_hours(rows, "hours_since_first")
-    return timed.select("subject_id", "hadm_id", *VITAL_COLS, "hours_since_first")
+    return _attach_admissions(rows, None).select(
+        "subject_id", "hadm_id", *VITAL_COLS, _hours_since_first().alias("hours_since_first"))
 
 
 def first_chart_time(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
