@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardscope.plans import cohorts, profiles, units, vitals
@@ -12,45 +12,46 @@ from wardscope.sources.extracts import read_extract, write_extract
 from wardscope.sources.tables import ClinicalTables
 
 
-def report_builders() -> dict[str, Callable[[ClinicalTables], DataFrame]]:
-    """Report name -> function of the tables, with default parameters."""
-    def summary(t):
-        return cohorts.stay_length_summary(cohorts.cohort_visit_lengths(t))
+def build_reports(t: ClinicalTables) -> dict[str, DataFrame]:
+    """Report name -> lazy DataFrame, with default parameters.
 
+    The anchors and the stay-length summary are built once and shared by the
+    reports that use them.
+    """
+    anchors = profiles.anchor_admissions(t)
+    summary = cohorts.stay_length_summary(cohorts.cohort_visit_lengths(t))
+    comparison = units.unit_stay_comparison(t)
     return {
-        "admission_summary": lambda t: profiles.admission_summary(
-            t, profiles.anchor_admissions(t)),
-        "diagnosis_drug_summary": lambda t: profiles.diagnosis_drug_summary(
-            t, profiles.anchor_admissions(t)),
-        "vital_panels": lambda t: vitals.vital_panels(
-            vitals.vital_timeline(t, profiles.anchor_admissions(t))),
-        "hospital_stay_table": lambda t: cohorts.stay_length_table(summary(t), "hospital_days"),
-        "icu_stay_table": lambda t: cohorts.stay_length_table(summary(t), "icu_days"),
-        "icu_death_listing": cohorts.icu_death_listing,
-        "unit_stay_comparison": units.unit_stay_comparison,
-        "unit_stay_long": lambda t: units.unit_stay_long(units.unit_stay_comparison(t)),
+        "admission_summary": profiles.admission_summary(t, anchors),
+        "diagnosis_drug_summary": profiles.diagnosis_drug_summary(t, anchors),
+        "vital_panels": vitals.vital_panels(vitals.vital_timeline(t, anchors)),
+        "hospital_stay_table": cohorts.stay_length_table(summary, "hospital_days"),
+        "icu_stay_table": cohorts.stay_length_table(summary, "icu_days"),
+        "icu_death_listing": cohorts.icu_death_listing(t),
+        "unit_stay_comparison": comparison,
+        "unit_stay_long": units.unit_stay_long(comparison),
     }
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is observed inside the write job itself, so the output is not
+    read again.
+    """
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])
+
+
 def write_report_extracts(t: ClinicalTables, out_dir: str) -> DataFrame:
     """Write every report as ``<out_dir>/<report>`` CSV folders.
 
-    Returns one row per report with its row count, counted from the written
-    extract, so the count describes what was saved.
+    Returns one row per report with the number of rows written.
     """
-    spark = t.spark
-    counts = []
-    for name, build in report_builders().items():
-        df = build(t)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_extract(df, path)
-        lowered = df.select(*[F.col(c).alias(c.lower()) for c in df.columns]).schema
-        counts.append(read_extract(spark, path, lowered)
-                      .select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    counts = [(name, write_counted(df, lambda d, n=name: write_extract(
+        d, f"{out_dir.rstrip('/')}/{n}"))) for name, df in build_reports(t).items()]
+    return t.spark.createDataFrame(counts, "report string, row_count long")
 
 
 def extract_round_trip(df: DataFrame, path: str) -> DataFrame:

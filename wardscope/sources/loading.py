@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardscope.sources.schemas import TABLE_SCHEMAS
@@ -39,17 +39,14 @@ def load_clinical_tables(spark: SparkSession, source: str, target: str) -> DataF
     schema, and write it as Parquet under ``target`` (``<name>.parquet`` folders,
     readable by :meth:`ClinicalTables.from_folder`).
 
-    Returns one row per table with the number of rows written, read back from
-    the written tables.
+    Returns one row per table with the number of rows written, observed in
+    the write job itself.
     """
     counts = []
     for name in TABLE_SCHEMAS:
         raw = spark.read.parquet(table_path(source, name))
-        typed_table(raw, name).write.mode("errorifexists").parquet(table_path(target, name))
-        counts.append(spark.read.parquet(table_path(target, name))
-                      .select(F.lit(name).alias("table_name"),
-                              F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+        observation = Observation()
+        (typed_table(raw, name).observe(observation, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(table_path(target, name)))
+        counts.append((name, int(observation.get["rows"])))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
