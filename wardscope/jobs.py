@@ -101,6 +101,10 @@ def all_admission_vital_signs(spark: SparkSession, folder: str) -> DataFrame:
     return vitals.all_admission_vital_signs(_t(spark, folder))
 
 
+def vital_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return vitals.vital_hourly_profile(_t(spark, folder))
+
+
 def item_measure_counts(spark: SparkSession, folder: str) -> DataFrame:
     return vitals.item_measure_counts(_t(spark, folder))
 
@@ -222,6 +226,10 @@ def icu_time_sources(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_time_sources(_t(spark, folder))
 
 
+def icu_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.icu_readmissions(_t(spark, folder))
+
+
 def icu_los_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_los_mismatches(_t(spark, folder))
 

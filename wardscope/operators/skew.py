@@ -4,8 +4,9 @@ A shuffle join sends every row of a key to one task.  When one admission holds a
 tenth or a third of all charting, that task does that share of the work alone.
 :func:`salted_join` finds such hot keys from a per-key count, spreads their rows
 over ``salt_buckets`` shuffle keys and copies the matching rows of the other side
-to every bucket.  The hot-key table is provably small (at most ``max_hot_keys``
-rows), so it is broadcast without risk.
+to every bucket.  A key is hot when it holds more than ``1 / max_hot_keys`` of the
+rows (by default 256, about 0.4%), so the hot-key table is provably small (at
+most ``max_hot_keys`` rows) and is broadcast without risk.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, max_hot_keys: int = 64) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, count_col: str, max_hot_keys: int = 256) -> DataFrame:
     """Keys whose count exceeds ``1 / max_hot_keys`` of the total count.
 
     At most ``max_hot_keys`` keys can pass: if more did, their counts alone

@@ -101,8 +101,10 @@ def admission_diagnoses(t: ClinicalTables, anchors: DataFrame) -> DataFrame:
 
 def admission_drugs(t: ClinicalTables, anchors: DataFrame) -> DataFrame:
     """Distinct (byte-equal) drug names of each anchor admission; null is one value."""
-    drugs = t.prescriptions.select("hadm_id", "drug").distinct()
-    return anchors.join(drugs, "hadm_id").select(*IDS, "drug")
+    # Joining first keeps only anchor orders; the join's partitioning by
+    # admission then serves the distinct without another shuffle.
+    orders = t.prescriptions.select("hadm_id", "drug")
+    return anchors.join(orders, "hadm_id").select(*IDS, "drug").distinct()
 
 
 def ward_lists(moves: DataFrame, keys: list[str]) -> DataFrame:

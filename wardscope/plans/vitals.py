@@ -45,7 +45,7 @@ def _attach_admissions(rows: DataFrame, admissions: DataFrame | None,
     is narrowed to ``admissions`` (a per-admission table, such as the anchors)
     when given.  A single salted join then both keeps the rows of those
     admissions and attaches their facts, spreading admissions that hold more
-    than 1/64 of the rows over ``salt_buckets`` tasks.
+    than 1/256 of the rows over ``salt_buckets`` tasks.
     """
     per_adm = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
                                           F.count(F.lit(1)).alias("_n"))
@@ -152,3 +152,20 @@ def chart_value_numbers(t: ClinicalTables) -> DataFrame:
     value = F.col("value")
     number = F.when(value.rlike(NUMBER_PATTERN), value.try_cast("double"))
     return t.chartevents.select("row_id", "itemid", "value", number.alias("value_number"))
+
+
+def vital_hourly_profile(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_ITEMIDS) -> DataFrame:
+    """Per admission, item and whole hour since the admission's first selected
+    measurement: rows, measured values, and their min, max and mean.
+
+    The binned series behind the vital-sign panels, for every admission.  The
+    bins of a long admission are separate groups, and the aggregation is partial
+    on the map side, so a long admission is not gathered in one task.
+    """
+    rows = labelled_measurements(t, itemids)
+    binned = _attach_admissions(rows, None).withColumn(
+        "hour", F.floor(_hours_since_first()).cast("int"))
+    return binned.groupBy("subject_id", "hadm_id", "itemid", "label", "hour").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("valuenum").alias("n_values"),
+        F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"),
+        F.avg("valuenum").alias("mean_value"))
