@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -44,13 +45,21 @@ def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return int(observation.get["rows"])
 
 
-def write_report_extracts(t: ClinicalTables, out_dir: str) -> DataFrame:
+def write_report_extracts(t: ClinicalTables, out_dir: str, parallelism: int = 8) -> DataFrame:
     """Write every report as ``<out_dir>/<report>`` CSV folders.
 
+    The reports are independent, so their write jobs are submitted from
+    ``parallelism`` driver threads and run side by side on the cluster.
     Returns one row per report with the number of rows written.
     """
-    counts = [(name, write_counted(df, lambda d, n=name: write_extract(
-        d, f"{out_dir.rstrip('/')}/{n}"))) for name, df in build_reports(t).items()]
+    reports = build_reports(t)
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        return name, write_counted(df, lambda d: write_extract(d, f"{out_dir.rstrip('/')}/{name}"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(write, reports.items()))
     return t.spark.createDataFrame(counts, "report string, row_count long")
 
 

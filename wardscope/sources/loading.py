@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +36,23 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def load_clinical_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_clinical_tables(spark: SparkSession, source: str, target: str,
+                         parallelism: int = 9) -> DataFrame:
     """Read each clinical table from ``source``, check and cast it to its declared
     schema, and write it as Parquet under ``target`` (``<name>.parquet`` folders,
     readable by :meth:`ClinicalTables.from_folder`).
 
-    Returns one row per table with the number of rows written, observed in
-    the write job itself.
+    The tables are written by independent jobs submitted from ``parallelism``
+    driver threads.  Returns one row per table with the number of rows written,
+    observed in the write job itself.
     """
-    counts = []
-    for name in TABLE_SCHEMAS:
+    def load(name: str) -> tuple[str, int]:
         raw = spark.read.parquet(table_path(source, name))
         observation = Observation()
         (typed_table(raw, name).observe(observation, F.count(F.lit(1)).alias("rows"))
          .write.mode("errorifexists").parquet(table_path(target, name)))
-        counts.append((name, int(observation.get["rows"])))
+        return name, int(observation.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(load, TABLE_SCHEMAS))
     return spark.createDataFrame(counts, "table_name string, row_count long")
