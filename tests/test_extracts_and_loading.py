@@ -51,3 +51,16 @@ def test_load_writes_typed_tables(spark, data_root, scratch):
     typed = ClinicalTables.from_folder(spark, f"{scratch}/typed")
     original = ClinicalTables.from_folder(spark, source)
     assert typed.diagnoses_icd.exceptAll(original.diagnoses_icd).count() == 0
+
+
+def test_report_extracts_count_what_they_write(spark, data_root, scratch):
+    from wardscope.plans.reports import build_reports, write_report_extracts
+
+    t = ClinicalTables.from_folder(spark, f"{data_root}/odd")
+    counts = {r.report: r.row_count for r in write_report_extracts(t, f"{scratch}/reports").collect()}
+    reports = build_reports(t)
+    assert set(counts) == set(reports)
+    for name, df in reports.items():
+        lowered = df.select(*[df[c].alias(c.lower()) for c in df.columns])
+        back = read_extract(spark, f"{scratch}/reports/{name}", lowered.schema)
+        assert back.count() == counts[name] == df.count()
