@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 # Settings every analysis relies on: adaptive execution (runtime join choice,
 # partition coalescing, skew splitting) and a fixed session time zone.  All
 # timestamps are zone-less, but the zone is pinned so nothing depends on the host.
+# Streaming state (one entry per row id seen, for deduplication) lives in RocksDB
+# on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

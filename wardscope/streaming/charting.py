@@ -8,7 +8,8 @@ one and stops.
 
 Repeated deliveries are removed with streaming deduplication on ``row_id``.
 Its state holds one entry per row id seen, spread over the shuffle partitions;
-for very large streams use the RocksDB state store so the state lives on disk.
+sessions from :func:`wardscope.session.build_session` keep it in the RocksDB state
+store, on disk rather than in executor memory.
 """
 
 from __future__ import annotations
