@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from wardscope.sources.schemas import CHARTEVENTS, D_ITEMS, TRANSFERS
 from wardscope.streaming import charting
@@ -126,3 +127,21 @@ def test_merge_batches_is_idempotent(spark, scratch):
     merged = stored_rows(spark, table)
     assert merged.count() == 60
     assert sorted(r.row_id for r in merged.collect()) == list(range(1, 61))
+
+
+@pytest.mark.parametrize("max_pruned_blocks", [1, 100])
+def test_merge_by_blocks_matches_brute_force(spark, scratch, max_pruned_blocks):
+    rows = _chart_rows()
+    table = f"{scratch}/merged-{max_pruned_blocks}"
+    batches = [rows[40:] + rows[40:45], rows[:25], rows[10:50], rows[55:] + rows[:5]]
+    seen = {}
+    for k, part in enumerate(batches):
+        batch = spark.createDataFrame(part, CHARTEVENTS)
+        assert merge_batch(spark, batch, table, f"b{k}", block_size=7,
+                           max_pruned_blocks=max_pruned_blocks)
+        for r in part:
+            seen.setdefault(r[0], r)
+    merged = stored_rows(spark, table)
+    assert merged.columns == CHARTEVENTS.fieldNames()
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == sorted(seen.values())

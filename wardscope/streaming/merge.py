@@ -4,6 +4,13 @@ Each batch inserts the row ids the table does not hold yet; rows already stored
 are left as they are.  The insert is an anti-join against the stored row ids,
 so running a batch again (after a stop, or by mistake) inserts nothing, and a
 record of finished batches lets a rerun skip them without reading the table.
+
+The stored rows are partitioned by block of row ids (``row_block`` is the row
+id divided by ``block_size``).  Row ids grow with storage order, so a batch
+touches few blocks, and its anti-join reads only those blocks of the table
+instead of every stored row id.  Since row ids are unique in the table, one
+block holds at most ``block_size`` rows; each block of a batch is written by one
+task, as one file.
 """
 
 from __future__ import annotations
@@ -12,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BLOCK = "row_block"
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -30,26 +39,41 @@ def done_batches(spark: SparkSession, table_dir: str) -> set[str]:
     return {r.batch_id for r in record.select("batch_id").distinct().collect()}
 
 
+def _touched_blocks(batch: DataFrame, block: F.Column, max_blocks: int) -> list[int] | None:
+    """The blocks a batch falls in, or None when there are more than ``max_blocks``."""
+    found = [r[0] for r in batch.select(block.alias(BLOCK)).distinct()
+             .limit(max_blocks + 1).collect()]
+    return found if len(found) <= max_blocks else None
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str,
-                key: str = "row_id") -> bool:
+                key: str = "row_id", block_size: int = 1 << 22,
+                max_pruned_blocks: int = 10_000) -> bool:
     """Insert the unseen ``key`` values of ``batch`` into ``<table_dir>/rows``.
 
     Returns False when the batch was already recorded as merged.  Within the
-    batch a repeated key is inserted once.
+    batch a repeated key is inserted once.  The anti-join reads the stored
+    blocks the batch touches; when it touches more than ``max_pruned_blocks``
+    blocks, it reads every stored row id instead, with the same result.
     """
     if batch_id in done_batches(spark, table_dir):
         return False
     rows_path = f"{table_dir}/rows"
-    fresh = batch.dropDuplicates([key])
+    block = F.floor(F.col(key) / F.lit(block_size))
+    fresh = batch.dropDuplicates([key]).withColumn(BLOCK, block)
     stored = _read_or_none(spark, rows_path)
     if stored is not None:
-        fresh = fresh.join(stored.select(key), key, "left_anti")
-    fresh.write.mode("append").parquet(rows_path)
+        existing = stored.select(BLOCK, key)
+        blocks = _touched_blocks(batch, block, max_pruned_blocks)
+        if blocks is not None:
+            existing = existing.where(F.col(BLOCK).isin(blocks))
+        fresh = fresh.join(existing, [BLOCK, key], "left_anti")
+    fresh.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(rows_path)
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
         f"{table_dir}/batches")
     return True
 
 
 def stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged table."""
-    return spark.read.parquet(f"{table_dir}/rows")
+    """The merged table, with the columns of the batches."""
+    return spark.read.parquet(f"{table_dir}/rows").drop(BLOCK)
