@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardscope.operators.latest import latest_per_key
+from wardscope.operators.ordered import hour_bucket, with_next
 from wardscope.operators.skew import hot_keys, salted_join
 from wardscope.operators.summaries import approx_five_number_summary, five_number_summary
 
@@ -109,3 +110,26 @@ def test_latest_per_key_nulls_first_then_tiebreak(spark):
     ], "k long, h long, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
     got = sorted(tuple(r) for r in latest_per_key(df, "k", "t", ["h"], ["h"]).collect())
     assert got == [(1, 11), (2, 21)]
+
+
+@pytest.mark.parametrize("bucket_hours", [1, 6, 100_000])
+def test_with_next_matches_sorted_brute_force(spark, bucket_hours):
+    from datetime import datetime, timedelta
+    rng = np.random.default_rng(7)
+    base = datetime(2150, 1, 1)
+    rows = []
+    for i in range(400):
+        # Key 1 holds most rows; times repeat so the id breaks ties; some labels are null.
+        key = 1 if rng.random() < 0.6 else int(rng.integers(2, 12))
+        ts = base + timedelta(minutes=int(rng.integers(0, 3 * 24 * 60)) // 30 * 30)
+        label = None if rng.random() < 0.1 else f"u{int(rng.integers(0, 5))}"
+        rows.append((key, i, ts, label))
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz, label string")
+    got = {(r.k, r.id): (r.next_id, r.next_label, r.next_ts) for r in with_next(
+        df, "k", ["ts", "id"], hour_bucket("ts", bucket_hours), ["id", "label", "ts"]).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for cur, nxt in zip(mine, mine[1:] + [None]):
+            want[(key, cur[1])] = (None, None, None) if nxt is None else (nxt[1], nxt[3], nxt[2])
+    assert got == want

@@ -3,11 +3,12 @@ the ward, drug and diagnosis lists as report text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import age_by_days, calendar_age, micros_between
 from wardscope.functions.temporal import micros_to_days, micros_to_hours
+from wardscope.operators.ordered import hour_bucket, with_next
 from wardscope.plans import defaults as D
 from wardscope.plans.profiles import diagnosis_lists, drug_lists, icu_micros_per_admission
 from wardscope.plans.profiles import titled_diagnoses, ward_lists
@@ -83,23 +84,26 @@ def admission_diagnosis_lists(t: ClinicalTables) -> DataFrame:
     return diagnosis_lists(titled_diagnoses(t), ["hadm_id"])
 
 
-def icu_readmissions(t: ClinicalTables, within_hours: float = 48.0) -> DataFrame:
+def icu_readmissions(t: ClinicalTables, within_hours: float = 48.0,
+                     bucket_hours: int = 24) -> DataFrame:
     """ICU stays followed by another ICU stay of the same admission within a gap.
 
     Stays of an admission are ordered by ``intime`` (then ``icustay_id``); each
     stay is paired with the next one, and kept when the hours from its
     ``outtime`` to the next ``intime`` are at most ``within_hours``.  Negative
     gaps (overlapping stays) are kept; a stay without ``outtime`` is not.  The
-    window holds one admission's stays, a handful at most.
+    pairing works per admission and ``bucket_hours`` period of ``intime``, so an
+    admission with very many stays is not sorted by one task.
     """
-    w = Window.partitionBy("hadm_id").orderBy("intime", "icustay_id")
     stays = t.icustays.select("subject_id", "hadm_id", "icustay_id", "first_careunit",
                               "intime", "outtime")
-    paired = stays.select(
+    paired = with_next(stays, "hadm_id", ["intime", "icustay_id"],
+                       hour_bucket("intime", bucket_hours),
+                       ["icustay_id", "first_careunit", "intime"])
+    paired = paired.select(
         "subject_id", "hadm_id", "icustay_id", "first_careunit", "outtime",
-        F.lead("icustay_id").over(w).alias("next_icustay_id"),
-        F.lead("first_careunit").over(w).alias("next_careunit"),
-        F.lead("intime").over(w).alias("next_intime"))
+        "next_icustay_id", F.col("next_first_careunit").alias("next_careunit"),
+        "next_intime")
     gap = micros_to_hours(micros_between("outtime", "next_intime"))
     return (paired.withColumn("gap_hours", gap)
             .where(F.col("next_icustay_id").isNotNull() & (F.col("gap_hours") <= within_hours)))
