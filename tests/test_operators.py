@@ -92,8 +92,9 @@ def test_salted_join_equals_plain_join(spark):
         .unionByName(spark.createDataFrame([(999, -1)], "k long, v long"))
     counts = big.groupBy("k").count()
     hot = hot_keys(counts, "k", "count", max_hot_keys=8)
-    assert [r.k for r in hot.collect()] == [999]
-    salted = salted_join(big, small, "k", hot, salt_col="row_id", salt_buckets=16)
+    # 10,000 of 30,000 rows at shares of 30,000 / 8 need three buckets.
+    assert [(r.k, r._buckets) for r in hot.collect()] == [(999, 3)]
+    salted = salted_join(big, small, "k", hot, salt_col="row_id")
     plain = big.join(small, "k")
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
@@ -103,6 +104,19 @@ def test_hot_keys_are_bounded(spark):
     assert hot_keys(counts, "k", "n", max_hot_keys=4).count() == 0
 
 
+def test_hot_key_buckets_hold_about_one_share(spark):
+    # Sizes 5,000, 1,000, 200 and 94 ones: total 6,294; with 64 shares one share is
+    # about 98 rows, so the first three keys are hot.
+    sizes = [(1, 5000), (2, 1000), (3, 200)] + [(10 + i, 1) for i in range(94)]
+    counts = spark.createDataFrame(sizes, "k long, n long")
+    hot = {r.k: r._buckets for r in hot_keys(counts, "k", "n", max_hot_keys=64).collect()}
+    total = sum(n for _, n in sizes)
+    share = total / 64
+    assert set(hot) == {1, 2, 3}
+    for k, n in sizes[:3]:
+        assert n / hot[k] <= share < n / (hot[k] - 1) if hot[k] > 1 else n <= 2 * share
+
+
 def test_latest_per_key_nulls_first_then_tiebreak(spark):
     df = spark.createDataFrame([
         (1, 10, "2100-01-01"), (1, 11, None), (1, 12, "2100-02-01"),

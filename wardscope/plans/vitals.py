@@ -37,23 +37,22 @@ def labelled_measurements(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_IT
     return rows.join(items, "itemid")
 
 
-def _attach_admissions(rows: DataFrame, admissions: DataFrame | None,
-                       salt_buckets: int = 32) -> DataFrame:
+def _attach_admissions(rows: DataFrame, admissions: DataFrame | None) -> DataFrame:
     """Attach each row's admission facts and the admission's first ``charttime``.
 
     One partial aggregate gives every admission's first time and row count; it
     is narrowed to ``admissions`` (a per-admission table, such as the anchors)
     when given.  A single salted join then both keeps the rows of those
-    admissions and attaches their facts, spreading admissions that hold more
-    than 1/256 of the rows over ``salt_buckets`` tasks.
+    admissions and attaches their facts, spreading each admission that holds
+    more than one shuffle partition's share of the rows over as many tasks as
+    its count needs.
     """
     per_adm = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
                                           F.count(F.lit(1)).alias("_n"))
     if admissions is not None:
         per_adm = per_adm.join(admissions, "hadm_id")
     hot = hot_keys(per_adm, "hadm_id", "_n")
-    return salted_join(rows, per_adm.drop("_n"), "hadm_id", hot, salt_col="row_id",
-                       salt_buckets=salt_buckets)
+    return salted_join(rows, per_adm.drop("_n"), "hadm_id", hot, salt_col="row_id")
 
 
 def _hours_since_first() -> Column:
