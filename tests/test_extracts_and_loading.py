@@ -1,8 +1,10 @@
 """CSV extracts keep text and nulls; loading checks declared types.
 The text values are made up for the tests."""
 
+import glob
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from wardscope.sources.extracts import read_extract, write_extract
@@ -25,7 +27,7 @@ def test_round_trip_keeps_values(spark, scratch):
     back = read_extract(spark, f"{scratch}/extract", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     text = "".join(open(p).read() for p in sorted(
-        __import__("glob").glob(f"{scratch}/extract/*.csv")))
+        glob.glob(f"{scratch}/extract/*.csv")))
     assert text.startswith("id,code,title,quote,other,x,t")
     assert "NULL" in text and "2150-01-01 06:30:00" in text
 
@@ -51,6 +53,15 @@ def test_load_writes_typed_tables(spark, data_root, scratch):
     typed = ClinicalTables.from_folder(spark, f"{scratch}/typed")
     original = ClinicalTables.from_folder(spark, source)
     assert typed.diagnoses_icd.exceptAll(original.diagnoses_icd).count() == 0
+    assert typed.chartevents.exceptAll(original.chartevents).count() == 0
+    assert original.chartevents.exceptAll(typed.chartevents).count() == 0
+    # Each written charting file is ordered by item, then admission.
+    files = glob.glob(f"{table_path(f'{scratch}/typed', 'chartevents')}/*.parquet")
+    assert files
+    for path in files:
+        keys = pq.read_table(path, columns=["itemid", "hadm_id"]).to_pylist()
+        pairs = [(k["itemid"], k["hadm_id"]) for k in keys]
+        assert pairs == sorted(pairs)
 
 
 def test_report_extracts_count_what_they_write(spark, data_root, scratch):

@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 from wardscope.sources.schemas import TABLE_SCHEMAS
 from wardscope.sources.tables import table_path
 
+# Sort keys of each stored table, applied within each write task (no shuffle).
+# Charting is read mostly by item (a few vital-sign items) and joined by
+# admission; clustering the rows this way lets the Parquet min/max statistics
+# of each row group skip most of the file for an item filter.  The other tables
+# are joined by admission or patient.
+CLUSTER_KEYS = {
+    "patients": ("subject_id",),
+    "admissions": ("hadm_id",),
+    "icustays": ("hadm_id", "intime"),
+    "transfers": ("hadm_id", "intime"),
+    "diagnoses_icd": ("hadm_id", "seq_num"),
+    "prescriptions": ("hadm_id",),
+    "chartevents": ("itemid", "hadm_id", "charttime"),
+    "d_items": ("itemid",),
+    "d_icd_diagnoses": ("icd9_code",),
+}
+
 
 def typed_table(raw: DataFrame, name: str) -> DataFrame:
     """``raw`` cast to the declared schema of table ``name``.
@@ -42,7 +59,8 @@ def load_clinical_tables(spark: SparkSession, source: str, target: str,
     schema, and write it as Parquet under ``target`` (``<name>.parquet`` folders,
     readable by :meth:`ClinicalTables.from_folder`).
 
-    The tables are written by independent jobs submitted from ``parallelism``
+    Each write task sorts its rows by the table's :data:`CLUSTER_KEYS`.  The
+    tables are written by independent jobs submitted from ``parallelism``
     driver threads.  Returns one row per table with the number of rows written,
     observed in the write job itself.
     """
@@ -50,6 +68,7 @@ def load_clinical_tables(spark: SparkSession, source: str, target: str,
         raw = spark.read.parquet(table_path(source, name))
         observation = Observation()
         (typed_table(raw, name).observe(observation, F.count(F.lit(1)).alias("rows"))
+         .sortWithinPartitions(*CLUSTER_KEYS.get(name, ()))
          .write.mode("errorifexists").parquet(table_path(target, name)))
         return name, int(observation.get["rows"])
 
