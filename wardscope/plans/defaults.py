@@ -47,3 +47,5 @@ GROUP_LABELS = {
 DIGITS = 2
 # Stored ICU length disagreeing with the timestamps by more than this many days.
 LOS_GAP_DAYS = 0.001
+# Separator between the care units of a path.
+PATH_SEP = " > "

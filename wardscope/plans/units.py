@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import MICROS_PER_DAY, calendar_age, micros_between
 from wardscope.functions.temporal import micros_to_days
+from wardscope.functions.text import ordered_list
 from wardscope.operators.means import means_with_total
+from wardscope.operators.ordered import hour_bucket, with_next
 from wardscope.plans import defaults as D
 from wardscope.sources.tables import ClinicalTables
 
@@ -142,3 +144,33 @@ def cohort_exposure_counts(exposure: DataFrame) -> DataFrame:
         F.count(F.when(F.col("exposed"), 1)).alias("n_exposed"),
         F.count(F.when(~F.col("exposed"), 1)).alias("n_unexposed"),
         F.count_distinct("hadm_id").alias("n_admissions"))
+
+
+def admission_unit_paths(t: ClinicalTables, sep: str = D.PATH_SEP) -> DataFrame:
+    """Per admission: its care units in order of ward movement, with consecutive
+    movements in the same unit merged into one step, and the number of steps.
+
+    Movements without a care unit are left out; order is ``intime``, then
+    ``row_id``.  A movement ends a step when the next movement of the admission
+    is in another unit (or there is none).  The next movement comes from
+    :func:`with_next`, which does not sort all movements of an admission in one
+    task; copies of a movement fall inside one step, so they need no removal.
+    """
+    moves = t.transfers.where(F.col("curr_careunit").isNotNull()).select(
+        "hadm_id", "row_id", "intime", "curr_careunit")
+    stepped = with_next(moves, "hadm_id", ["intime", "row_id"], hour_bucket("intime", 24),
+                        ["curr_careunit"])
+    ends = stepped.where(F.col("next_curr_careunit").isNull()
+                         | (F.col("next_curr_careunit") != F.col("curr_careunit")))
+    return ends.groupBy("hadm_id").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        ordered_list(F.col("curr_careunit"), [F.col("intime"), F.col("row_id")], sep)
+        .alias("unit_path"))
+
+
+def unit_transfer_paths(t: ClinicalTables, sep: str = D.PATH_SEP) -> DataFrame:
+    """How many admissions followed each path of care units (see
+    :func:`admission_unit_paths`); a common path is counted with map-side
+    partial aggregation."""
+    return (admission_unit_paths(t, sep).groupBy("unit_path", "n_units")
+            .agg(F.count(F.lit(1)).alias("n_admissions")))
