@@ -1,4 +1,4 @@
-"""Default parameters of the analyses, as used in the original study."""
+"""Default parameters of the analyses; every analysis takes them as arguments."""
 
 # Drug whose orders define anchor admissions and exposure (case-sensitive substring).
 DRUG = "Simvastatin"
