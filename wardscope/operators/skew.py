@@ -25,7 +25,8 @@ MIN_SHARES = 256
 def default_shares(df: DataFrame) -> int:
     """The session's shuffle partitions, at least :data:`MIN_SHARES`."""
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(MIN_SHARES, int(parts))
+    # Some deployments let the platform choose (a non-numeric setting).
+    return max(MIN_SHARES, int(parts)) if str(parts).isdigit() else MIN_SHARES
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str,
