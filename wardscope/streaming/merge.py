@@ -36,7 +36,8 @@ def done_batches(spark: SparkSession, table_dir: str) -> set[str]:
     record = _read_or_none(spark, f"{table_dir}/batches")
     if record is None:
         return set()
-    return {r.batch_id for r in record.select("batch_id").distinct().collect()}
+    # A small record: one row per finished batch.
+    return {r.batch_id for r in record.select("batch_id").collect()}
 
 
 def _touched_blocks(batch: DataFrame, block: F.Column, max_blocks: int) -> list[int] | None:
