@@ -46,9 +46,11 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     linked = firsts.select(key, "_bucket", F.lead("_first").over(
         Window.partitionBy(key).orderBy("_bucket")).alias("_next_first"))
 
-    inside = stepped.where("_has_next")
-    last = (stepped.where(~F.col("_has_next")).drop(*[f"next_{c}" for c in carry])
+    # Rows with a follower in their bucket are done; the last row of each bucket
+    # (one per key and bucket, so this join is never skewed) takes the first
+    # row of the next bucket.
+    inside = stepped.where("_has_next").drop("_has_next")
+    last = (stepped.where(~F.col("_has_next")).select(*b.columns)
             .join(linked, [key, "_bucket"], "left")
-            .select(*stepped.columns[:len(b.columns)], "_has_next",
-                    *[F.col("_next_first")[c].alias(f"next_{c}") for c in carry]))
-    return inside.unionByName(last).drop("_bucket", "_has_next")
+            .select(*b.columns, *[F.col("_next_first")[c].alias(f"next_{c}") for c in carry]))
+    return inside.unionByName(last).drop("_bucket")
