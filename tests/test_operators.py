@@ -147,3 +147,27 @@ def test_with_next_matches_sorted_brute_force(spark, bucket_hours):
         for cur, nxt in zip(mine, mine[1:] + [None]):
             want[(key, cur[1])] = (None, None, None) if nxt is None else (nxt[1], nxt[3], nxt[2])
     assert got == want
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    # One key holds half the rows; without salting all of them meet in one task.
+    big = spark.range(20_000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 2 == 0, F.lit(5000)).otherwise(F.col("id") % 1000).alias("k"))
+    small = spark.range(1000).unionByName(spark.range(5000, 5001)).select(
+        F.col("id").alias("k"), F.lit(1).alias("v"))
+    hot = hot_keys(big.groupBy("k").count(), "k", "count", max_hot_keys=16)
+    previous = {key: spark.conf.get(key) for key in (
+        "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(big, small, "k", hot, salt_col="row_id")
+        tasks = (joined.where("k = 5000").select(F.spark_partition_id().alias("p"))
+                 .distinct().count())
+        assert joined.where("k = 5000").count() == 10_000
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    # Half the rows at 16 shares need 8 buckets, spread over the 8 shuffle partitions.
+    assert tasks > 1
