@@ -171,3 +171,21 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
             spark.conf.set(key, value)
     # Half the rows at 16 shares need 8 buckets, spread over the 8 shuffle partitions.
     assert tasks > 1
+
+
+def test_with_next_spreads_a_hot_key_over_tasks(spark):
+    from datetime import datetime, timedelta
+    base = datetime(2150, 1, 1)
+    # Key 1 holds every row, one per hour over ten days.
+    rows = [(1, i, base + timedelta(hours=i)) for i in range(240)]
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = with_next(df, "k", ["ts", "id"], hour_bucket("ts", 24), ["id"])
+        tasks = out.select(F.spark_partition_id()).distinct().count()
+        got = {r.id: r.next_id for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert got == {i: (i + 1 if i < 239 else None) for i in range(240)}
+    assert tasks > 1

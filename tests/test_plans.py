@@ -32,3 +32,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(jobs.first_chart_time(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [In(itemid" in plan
     assert "ReadSchema: struct<hadm_id:bigint,itemid:int,charttime:timestamp_ntz>" in plan
+
+
+def test_exact_summaries_never_gather_a_group(spark, data_root):
+    # Spark's exact percentile keeps a whole group in one task; the summaries avoid it.
+    plan = _plan(jobs.stay_length_summary(spark, f"{data_root}/sf0.001"))
+    assert not re.search(r"\bpercentile\(", plan)
+    assert "percentile_approx" in plan
