@@ -234,6 +234,10 @@ def icu_los_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_los_mismatches(_t(spark, folder))
 
 
+def admission_unit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return units.admission_unit_paths(_t(spark, folder))
+
+
 def unit_transfer_paths(spark: SparkSession, folder: str) -> DataFrame:
     return units.unit_transfer_paths(_t(spark, folder))
 
