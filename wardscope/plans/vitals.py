@@ -45,14 +45,17 @@ def _attach_admissions(rows: DataFrame, admissions: DataFrame | None) -> DataFra
     when given.  A single salted join then both keeps the rows of those
     admissions and attaches their facts, spreading each admission that holds
     more than one shuffle partition's share of the rows over as many tasks as
-    its count needs.
+    its count needs.  Hot admissions are found among all admissions, before the
+    narrowing: the rows of a heavy admission outside ``admissions`` are shuffled
+    to the join too (to be dropped there), and must be spread as well.
     """
-    per_adm = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
-                                          F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
+                                         F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(counts, "hadm_id", "_n")
+    per_adm = counts.drop("_n")
     if admissions is not None:
         per_adm = per_adm.join(admissions, "hadm_id")
-    hot = hot_keys(per_adm, "hadm_id", "_n")
-    return salted_join(rows, per_adm.drop("_n"), "hadm_id", hot, salt_col="row_id")
+    return salted_join(rows, per_adm, "hadm_id", hot, salt_col="row_id")
 
 
 def _hours_since_first() -> Column:
