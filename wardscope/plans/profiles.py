@@ -101,10 +101,12 @@ def admission_diagnoses(t: ClinicalTables, anchors: DataFrame) -> DataFrame:
 
 def admission_drugs(t: ClinicalTables, anchors: DataFrame) -> DataFrame:
     """Distinct (byte-equal) drug names of each anchor admission; null is one value."""
-    # Joining first keeps only anchor orders; the join's partitioning by
-    # admission then serves the distinct without another shuffle.
-    orders = t.prescriptions.select("hadm_id", "drug")
-    return anchors.join(orders, "hadm_id").select(*IDS, "drug").distinct()
+    # Distinct (admission, drug) pairs first: repeats collapse on the map side and
+    # the shuffle spreads one admission's orders by drug, so an admission with a
+    # large share of all orders is not deduplicated by one task.  Each admission
+    # then brings at most its distinct drugs to the join.
+    orders = t.prescriptions.select("hadm_id", "drug").distinct()
+    return anchors.join(orders, "hadm_id").select(*IDS, "drug")
 
 
 def ward_lists(moves: DataFrame, keys: list[str]) -> DataFrame:
