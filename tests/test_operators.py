@@ -189,3 +189,17 @@ def test_with_next_spreads_a_hot_key_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     assert got == {i: (i + 1 if i < 239 else None) for i in range(240)}
     assert tasks > 1
+
+
+def test_hour_bucket_counts_whole_periods_since_1970(spark):
+    from datetime import datetime, timedelta
+    rng = np.random.default_rng(3)
+    # Times on both sides of 1970 and far in the future, to the second.
+    stamps = [datetime(1960, 1, 1) + timedelta(seconds=int(s))
+              for s in rng.integers(0, 250 * 365 * 86400, size=300)]
+    df = spark.createDataFrame([(t,) for t in stamps], "ts timestamp_ntz")
+    for hours in (1, 6, 24):
+        got = [r.b for r in df.select("ts", hour_bucket("ts", hours).alias("b"))
+               .orderBy("ts").collect()]
+        want = [((t - datetime(1970, 1, 1)) // timedelta(hours=1)) // hours for t in sorted(stamps)]
+        assert got == want
