@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardscope.llm import mixing, near_duplicates, quality_rules, sharding
+from wardscope.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
+from wardscope.llm.tables import read_table
 from wardscope.session import new_work_dir
 
 
@@ -36,6 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _matching(docs, kept)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that hold a passage of the benchmark."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    leaked = decontamination.leaks(docs, benchmark).select(F.col("id").alias("_id")).distinct()
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_id"]), "left_anti")
+
+
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     copies = mixing.mix(mixing.with_leaves(docs), mixing.WEIGHTS).where("copies > 0")
@@ -52,6 +60,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 STAGES = [
     ("quality rules", drop_poor_texts),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("source mix", balance_sources),
     ("shards", assign_shards),
 ]
@@ -60,7 +69,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each written and read again before the next."""
     folder = new_work_dir(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
