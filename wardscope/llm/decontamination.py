@@ -21,10 +21,10 @@ from wardscope.llm.tables import read_table
 from wardscope.llm.words import text_blocks, word_hashes
 
 #: Hashed vocabulary and latent dimensions. The fitted model is one float for each pair.
-BUCKETS, DIMENSIONS = 1 << 14, 48
+BUCKETS, DIMENSIONS = 1 << 14, 32
 PASSAGE_WORDS = 32
 #: Cosine from which a window is checked word by word.
-NEAR = 0.5
+NEAR = 0.35
 #: Share of an item's words, and of its answer's, that must occur in order.
 SIMILARITY, ANSWER_WORDS = 0.8, 5
 _SHIFT = np.uint64(64 - 14)
@@ -54,7 +54,7 @@ def word_weights(texts: DataFrame) -> np.ndarray:
 
 
 def latent_vectors(texts: DataFrame, weights: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Latent vector of every word bucket, scaled so that all dimensions weigh the same.
+    """Latent vector of every word bucket, scaled so that strong dimensions don't drown the others.
 
     Every task multiplies its passages' Gram matrix with the same random matrix; Spark adds
     these up, and one small decomposition gives singular vectors and values (the one-pass
@@ -96,7 +96,7 @@ def latent_vectors(texts: DataFrame, weights: np.ndarray, seed: int = 3) -> np.n
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     half = image @ (vectors / np.sqrt(np.maximum(values, shift * 1e-3)))
     left, scale, _ = np.linalg.svd(half, full_matrices=False)
-    return (left / np.maximum(scale, 1e-3 * scale.max()) * weights[:, None]).astype(np.float32)
+    return (left / (scale + np.median(scale)) * weights[:, None]).astype(np.float32)
 
 
 def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
@@ -163,8 +163,11 @@ class BenchmarkIndex:
         lengths = np.diff(starts)
         found: dict[tuple[int, int], float] = {}
         rare = self._rare_places(words)
+        marks = np.zeros(len(words) + 1, dtype=np.int64)
+        marks[rare % (len(words) + 1) + 1] = 1
+        told = np.cumsum(marks)  # places before each one that hold a rare word of any item
         for size, members, targets in self.classes:
-            step = size // 4
+            step = size // 3
             windows = np.where(lengths > size, -(-(lengths - size) // step) + 1, np.minimum(lengths, 1))
             text = np.repeat(np.arange(len(lengths)), windows)
             number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -172,14 +175,17 @@ class BenchmarkIndex:
             begin = np.maximum(end - size, starts[text])
             sums = running[end] - running[begin]
             near = (sums @ targets.T) >= NEAR * np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6
+            # The item may reach beyond the window that is nearest to it.
+            low = np.maximum(begin - size // 2, starts[text])
+            high = np.minimum(end + size // 2, starts[text + 1])
+            near &= (told[high] > told[low])[:, None]
             window, k = np.nonzero(near)
             code = np.array([self.rank[m] for m in members])[k] * (len(words) + 1)
-            hit = np.searchsorted(rare, code + begin[window]) < np.searchsorted(rare, code + end[window])
+            hit = np.searchsorted(rare, code + low[window]) < np.searchsorted(rare, code + high[window])
             for window, k in zip(window[hit], k[hit]):
                 pair = int(text[window]), members[k]
                 if pair not in found:
-                    low = max(begin[window] - size // 2, starts[pair[0]])
-                    share = _is_leak(words[low : min(end[window] + size // 2, starts[pair[0] + 1])], self.items[pair[1]])
+                    share = _is_leak(words[low[window] : high[window]], self.items[pair[1]])
                     if share:
                         found[pair] = share
         for (text_number, item), share in found.items():
