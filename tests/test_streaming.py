@@ -10,7 +10,7 @@ import pytest
 
 from wardscope.sources.schemas import CHARTEVENTS, D_ITEMS, TRANSFERS
 from wardscope.streaming import charting
-from wardscope.streaming.merge import done_batches, merge_batch, stored_rows
+from wardscope.streaming.merge import is_merged, merge_batch, stored_rows
 from wardscope.streaming.sources import table_stream
 
 BASE = datetime(2150, 1, 1)
@@ -123,25 +123,37 @@ def test_merge_batches_is_idempotent(spark, scratch):
     assert not merge_batch(spark, second, table, "b2")
     # The same rows under a new batch id insert nothing either.
     assert merge_batch(spark, first, table, "b3")
-    assert done_batches(spark, table) == {"b1", "b2", "b3"}
+    assert all(is_merged(spark, table, b) for b in ("b1", "b2", "b3")) and not is_merged(spark, table, "b4")
     merged = stored_rows(spark, table)
     assert merged.count() == 60
     assert sorted(r.row_id for r in merged.collect()) == list(range(1, 61))
 
 
-@pytest.mark.parametrize("max_pruned_blocks", [1, 100])
-def test_merge_by_blocks_matches_brute_force(spark, scratch, max_pruned_blocks):
+def test_merge_by_blocks_matches_brute_force(spark, scratch):
     rows = _chart_rows()
-    table = f"{scratch}/merged-{max_pruned_blocks}"
+    table = f"{scratch}/merged"
     batches = [rows[40:] + rows[40:45], rows[:25], rows[10:50], rows[55:] + rows[:5]]
     seen = {}
     for k, part in enumerate(batches):
         batch = spark.createDataFrame(part, CHARTEVENTS)
-        assert merge_batch(spark, batch, table, f"b{k}", block_size=7,
-                           max_pruned_blocks=max_pruned_blocks)
+        assert merge_batch(spark, batch, table, f"b{k}", block_size=7)
         for r in part:
             seen.setdefault(r[0], r)
     merged = stored_rows(spark, table)
     assert merged.columns == CHARTEVENTS.fieldNames()
     got = sorted(tuple(r) for r in merged.collect())
     assert got == sorted(seen.values())
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_reads_a_table_stored_as_file_or_folder(spark, scratch, data_root, parts):
+    source = f"{data_root}/sf0.001"
+    table = spark.read.parquet(f"{source}/transfers.parquet")
+    folder = source
+    if parts > 1:
+        folder = scratch
+        table.repartition(parts).write.parquet(f"{folder}/transfers.parquet")
+    query = (table_stream(spark, folder, "transfers", max_files_per_trigger=1).writeStream.format("memory")
+             .queryName(f"transfers_{parts}").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table(f"transfers_{parts}").count() == table.count()

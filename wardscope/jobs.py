@@ -275,17 +275,21 @@ def extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming ----------------------------------------------------------------------------
 
+# A first load of a large table goes in steps of this many files, and resumes at the last one.
+FILES_PER_TRIGGER = 1000
+
+
 def streaming_vital_signs(spark: SparkSession, folder: str) -> DataFrame:
-    stream = table_stream(spark, folder, "chartevents")
+    stream = table_stream(spark, folder, "chartevents", max_files_per_trigger=FILES_PER_TRIGGER)
     return charting.stream_vital_signs(stream, _t(spark, folder).d_items,
                                        new_work_dir(spark, "vital-stream"))
 
 
 def vital_hourly_latest(spark: SparkSession, folder: str) -> DataFrame:
-    stream = table_stream(spark, folder, "chartevents")
+    stream = table_stream(spark, folder, "chartevents", max_files_per_trigger=FILES_PER_TRIGGER)
     return charting.stream_vital_latest(stream, new_work_dir(spark, "vital-latest"))
 
 
 def streaming_unit_time(spark: SparkSession, folder: str) -> DataFrame:
-    stream = table_stream(spark, folder, "transfers")
+    stream = table_stream(spark, folder, "transfers", max_files_per_trigger=FILES_PER_TRIGGER)
     return charting.stream_unit_time(stream, new_work_dir(spark, "unit-time-stream"))

@@ -146,7 +146,7 @@ def first_chart_time(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_ITEMIDS
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; no surrounding white space.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def chart_value_numbers(t: ClinicalTables) -> DataFrame:

@@ -46,7 +46,8 @@ def write_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV extract with a declared schema; ``NULL`` reads as null.
 
-    A value that does not fit its column type stops the read (FAILFAST).
+    A value that does not fit its column type stops the read (FAILFAST).  Text may hold
+    line breaks, so each file is read by one task; extracts are reports, not large tables.
     """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .csv(path))
+            .option("multiLine", "true").csv(path))

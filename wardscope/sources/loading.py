@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wardscope.sources.schemas import TABLE_SCHEMAS
 from wardscope.sources.tables import table_path
@@ -48,7 +49,11 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
         cast = src.try_cast(field.dataType)
         message = F.concat(F.lit(f"table {name}, column {field.name}: value '"),
                            src.cast("string"), F.lit(f"' does not fit {field.dataType.simpleString()}"))
-        cols.append(F.when(src.isNotNull() & cast.isNull(), F.raise_error(message))
+        lost = cast.isNull()
+        if isinstance(raw.schema[field.name].dataType, NumericType) and isinstance(field.dataType, NumericType):
+            # A number must come back unchanged: 1.9 is not an int.
+            lost = lost | (cast.try_cast(raw.schema[field.name].dataType) != src)
+        cols.append(F.when(src.isNotNull() & lost, F.raise_error(message))
                     .otherwise(cast).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 

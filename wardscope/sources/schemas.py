@@ -74,16 +74,3 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "chartevents": CHARTEVENTS,
     "d_items": D_ITEMS,
 }
-
-# Columns each table promises never to be null; used by the load checks.
-REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
-    "patients": ("subject_id", "dob"),
-    "admissions": ("hadm_id", "subject_id", "admittime"),
-    "icustays": ("icustay_id", "hadm_id", "subject_id", "intime"),
-    "transfers": ("row_id", "hadm_id", "subject_id", "intime"),
-    "diagnoses_icd": ("row_id", "hadm_id", "subject_id"),
-    "d_icd_diagnoses": ("icd9_code", "long_title"),
-    "prescriptions": ("row_id", "hadm_id", "subject_id"),
-    "chartevents": ("row_id", "hadm_id", "subject_id", "itemid", "charttime"),
-    "d_items": ("itemid", "label"),
-}

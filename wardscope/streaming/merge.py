@@ -31,43 +31,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def done_batches(spark: SparkSession, table_dir: str) -> set[str]:
-    """Ids of the batches already merged into the table at ``table_dir``."""
+def is_merged(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    """Whether a batch is recorded as merged into the table at ``table_dir``."""
     record = _read_or_none(spark, f"{table_dir}/batches")
-    if record is None:
-        return set()
-    # A small record: one row per finished batch.
-    return {r.batch_id for r in record.select("batch_id").collect()}
-
-
-def _touched_blocks(batch: DataFrame, block: F.Column, max_blocks: int) -> list[int] | None:
-    """The blocks a batch falls in, or None when there are more than ``max_blocks``."""
-    found = [r[0] for r in batch.select(block.alias(BLOCK)).distinct()
-             .limit(max_blocks + 1).collect()]
-    return found if len(found) <= max_blocks else None
+    return record is not None and not record.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str,
-                key: str = "row_id", block_size: int = 1 << 22,
-                max_pruned_blocks: int = 10_000) -> bool:
+                key: str = "row_id", block_size: int = 1 << 22) -> bool:
     """Insert the unseen ``key`` values of ``batch`` into ``<table_dir>/rows``.
 
     Returns False when the batch was already recorded as merged.  Within the
-    batch a repeated key is inserted once.  The anti-join reads the stored
-    blocks the batch touches; when it touches more than ``max_pruned_blocks``
-    blocks, it reads every stored row id instead, with the same result.
+    batch a repeated key is inserted once.  Stored row ids are first narrowed
+    to the blocks of the batch, which lets Spark skip the other partitions.
     """
-    if batch_id in done_batches(spark, table_dir):
+    if is_merged(spark, table_dir, batch_id):
         return False
     rows_path = f"{table_dir}/rows"
     block = F.floor(F.col(key) / F.lit(block_size))
     fresh = batch.dropDuplicates([key]).withColumn(BLOCK, block)
     stored = _read_or_none(spark, rows_path)
     if stored is not None:
-        existing = stored.select(BLOCK, key)
-        blocks = _touched_blocks(batch, block, max_pruned_blocks)
-        if blocks is not None:
-            existing = existing.where(F.col(BLOCK).isin(blocks))
+        touched = batch.select(block.alias(BLOCK)).distinct()
+        existing = stored.select(BLOCK, key).join(touched, BLOCK, "left_semi")
         fresh = fresh.join(existing, [BLOCK, key], "left_anti")
     fresh.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(rows_path)
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
