@@ -27,6 +27,8 @@ PASSAGE_WORDS = 32
 NEAR = 0.35
 #: Share of an item's words, and of its answer's, that must occur in order.
 SIMILARITY, ANSWER_WORDS = 0.8, 5
+#: Pairs of a window and an item whose words are looked up together, which bounds memory.
+PAIRS_AT_ONCE = 1 << 14
 _SHIFT = np.uint64(64 - 14)
 
 
@@ -61,27 +63,27 @@ def latent_vectors(texts: DataFrame, weights: np.ndarray, seed: int = 3) -> np.n
     Nystroem form of randomised SVD). Only BUCKETS by DIMENSIONS numbers reach the driver.
     """
     probe = np.linalg.qr(np.random.default_rng(seed).standard_normal((BUCKETS, DIMENSIONS)))[0]
-    weighted = (probe * weights[:, None]).astype(np.float32)
+    weighted = np.ascontiguousarray((probe * weights[:, None]).astype(np.float32).T)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((BUCKETS, DIMENSIONS), dtype=np.float32)
+        total = np.zeros((DIMENSIONS, BUCKETS))
         for batch in batches:
             for _, words, starts in _lower_blocks(batch.column(0)):
                 if not len(words):
                     continue
-                bucket = (words >> _SHIFT).astype(np.uint16)
+                bucket = (words >> _SHIFT).astype(np.int64)
                 sizes = np.diff(starts)
                 place = np.arange(len(words)) - np.repeat(starts[:-1], sizes)
                 begins = place % PASSAGE_WORDS == 0
                 at = np.flatnonzero(begins)
-                norms = np.sqrt(np.add.reduceat(weights[bucket] ** 2, at))
-                passages = np.add.reduceat(weighted[bucket], at) / norms[:, None] ** 2
-                order = np.argsort(bucket, kind="stable")
-                found, first = np.unique(bucket[order], return_index=True)
-                total[found] += np.add.reduceat(passages[(np.cumsum(begins) - 1)[order]], first)
-        total *= weights[:, None]
-        used = np.flatnonzero(total.any(axis=1))
-        columns = [pa.array(used)] + [pa.array(total[used, k].astype(np.float64)) for k in range(DIMENSIONS)]
+                squares = np.add.reduceat(weights[bucket] ** 2, at)
+                passage = np.cumsum(begins) - 1
+                for k in range(DIMENSIONS):  # one at a time, so that the numbers stay in cache
+                    sums = np.add.reduceat(weighted[k][bucket], at) / squares
+                    total[k] += np.bincount(bucket, weights=sums[passage], minlength=BUCKETS)
+        total *= weights
+        used = np.flatnonzero(total.any(axis=0))
+        columns = [pa.array(used)] + [pa.array(total[k, used]) for k in range(DIMENSIONS)]
         yield pa.RecordBatch.from_arrays(columns, names=["bucket"] + [f"v{k}" for k in range(DIMENSIONS)])
 
     names = [f"v{k}" for k in range(DIMENSIONS)]
@@ -110,8 +112,6 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 def _is_leak(words: np.ndarray, item: np.ndarray) -> float:
     """Share of the item's words found in order, or 0 if it or the answer falls short."""
-    if np.isin(item, words).sum() < SIMILARITY * len(item):
-        return 0.0
     share = common_subsequence(words, item)[-1] / len(item)
     answer = item[-ANSWER_WORDS:]
     told = common_subsequence(words, answer)[-1] / len(answer)
@@ -122,7 +122,7 @@ class BenchmarkIndex:
     """Benchmark items by length class, with their unit vectors in the latent space."""
 
     def __init__(self, items: list[tuple[int, str | None]], vectors: np.ndarray, weights: np.ndarray):
-        self.vectors = vectors
+        self.by_dimension = np.ascontiguousarray(vectors.T)
         self.classes: list[tuple[int, list[int], np.ndarray]] = []
         self.items: dict[int, np.ndarray] = {}
         sizes: dict[int, list[int]] = {}
@@ -147,6 +147,11 @@ class BenchmarkIndex:
         rare.sort()
         self.rare = np.array([w for w, _ in rare], dtype=np.uint64)
         self.rare_of = np.array([k for _, k in rare], dtype=np.int64)
+        # Every item's words by their number in the common vocabulary, one item after the other.
+        self.sizes = np.array([len(w) for w in self.items.values()], dtype=np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.vocabulary, self.numbers = np.unique(
+            np.concatenate([*self.items.values(), np.zeros(0, np.uint64)]), return_inverse=True)
 
     def _rare_places(self, words: np.ndarray) -> np.ndarray:
         """Sorted codes (item rank * number of words + place) of all rare words in a block."""
@@ -156,13 +161,39 @@ class BenchmarkIndex:
         entry = np.repeat(low[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
         return np.sort(self.rare_of[entry] * (len(words) + 1) + np.repeat(at, times))
 
+    def _vocabulary_places(self, words: np.ndarray) -> np.ndarray:
+        """Sorted codes (vocabulary number * number of words + place) of all item words in a block."""
+        if not len(self.vocabulary):
+            return np.zeros(0, dtype=np.int64)
+        number = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[number] == words)
+        return np.sort(number[at] * (len(words) + 1) + at)
+
+    def _enough_words(self, places: np.ndarray, span: int, rank: np.ndarray, low: np.ndarray,
+                      high: np.ndarray) -> np.ndarray:
+        """Whether the words from ``low`` to ``high`` hold, in any order, enough of the item's words."""
+        enough = np.zeros(len(rank), dtype=bool)
+        for part in range(0, len(rank), PAIRS_AT_ONCE):
+            pairs = slice(part, part + PAIRS_AT_ONCE)
+            sizes = self.sizes[rank[pairs]]
+            ends = np.cumsum(sizes)
+            word = np.arange(ends[-1]) + np.repeat(self.begins[rank[pairs]] - ends + sizes, sizes)
+            code = self.numbers[word] * span
+            following = np.searchsorted(places, code + np.repeat(low[pairs], sizes))
+            following = places[np.minimum(following, len(places) - 1)]
+            found = (following >= code + np.repeat(low[pairs], sizes)) & (following < code + np.repeat(high[pairs], sizes))
+            enough[pairs] = np.add.reduceat(found, ends - sizes, dtype=np.int64) >= SIMILARITY * sizes
+        return enough
+
     def search(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Text number, item and share of the item for every leak in a block of texts."""
-        running = np.zeros((len(words) + 1, DIMENSIONS), dtype=np.float32)
-        np.cumsum(self.vectors[(words >> _SHIFT).astype(np.int64)], axis=0, out=running[1:])
+        bucket = (words >> _SHIFT).astype(np.int64)
+        running = np.zeros((DIMENSIONS, len(words) + 1), dtype=np.float32)
+        for k in range(DIMENSIONS):
+            np.cumsum(self.by_dimension[k][bucket], out=running[k, 1:])
         lengths = np.diff(starts)
         found: dict[tuple[int, int], float] = {}
-        rare = self._rare_places(words)
+        rare, places = self._rare_places(words), self._vocabulary_places(words)
         marks = np.zeros(len(words) + 1, dtype=np.int64)
         marks[rare % (len(words) + 1) + 1] = 1
         told = np.cumsum(marks)  # places before each one that hold a rare word of any item
@@ -173,15 +204,18 @@ class BenchmarkIndex:
             number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
             end = np.minimum(starts[text] + number * step + size, starts[text + 1])
             begin = np.maximum(end - size, starts[text])
-            sums = running[end] - running[begin]
+            sums = (running[:, end] - running[:, begin]).T
             near = (sums @ targets.T) >= NEAR * np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6
             # The item may reach beyond the window that is nearest to it.
             low = np.maximum(begin - size // 2, starts[text])
             high = np.minimum(end + size // 2, starts[text + 1])
             near &= (told[high] > told[low])[:, None]
             window, k = np.nonzero(near)
-            code = np.array([self.rank[m] for m in members])[k] * (len(words) + 1)
+            rank = np.array([self.rank[m] for m in members])[k]
+            code = rank * (len(words) + 1)
             hit = np.searchsorted(rare, code + low[window]) < np.searchsorted(rare, code + high[window])
+            window, k, rank = window[hit], k[hit], rank[hit]
+            hit = self._enough_words(places, len(words) + 1, rank, low[window], high[window])
             for window, k in zip(window[hit], k[hit]):
                 pair = int(text[window]), members[k]
                 if pair not in found:
