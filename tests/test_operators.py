@@ -46,12 +46,12 @@ def _expected(g, x, y, flags):
     return out
 
 
-@pytest.mark.parametrize("accuracy,exact_below", [(10_000, 50_000), (100, 100)])
-def test_exact_summary_matches_numpy(spark, accuracy, exact_below):
+@pytest.mark.parametrize("accuracy", [10_000, 100])
+def test_exact_summary_matches_numpy(spark, accuracy):
     g, x, y = _values(7, 20_000)
     df = _frame(spark, g, x, y)
     got = {(r.g, r.f): list(r)[2:] for r in five_number_summary(
-        df, ["g", "f"], NAMES, accuracy=accuracy, exact_below=exact_below).collect()}
+        df, ["g", "f"], NAMES, accuracy=accuracy).collect()}
     flags = [bool(i % 2) for i in range(len(g))]
     expected = _expected(g, x, y, flags)
     assert got.keys() == expected.keys()
@@ -60,6 +60,17 @@ def test_exact_summary_matches_numpy(spark, accuracy, exact_below):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_exact_summary_of_every_group_size(spark, accuracy):
+    rng = np.random.default_rng(5)
+    values = {n: rng.integers(0, max(2, n // 2), n) * 1.5 if n % 2 else rng.random(n)
+              for n in [*range(1, 60), 99, 100, 101, 150, 333]}
+    df = spark.createDataFrame([(n, float(v)) for n, vs in values.items() for v in vs], "g int, x double")
+    got = {r.g: list(r)[1:] for r in five_number_summary(df, ["g"], {"x": "x"}, accuracy=accuracy).collect()}
+    assert got == {n: pytest.approx(list(np.percentile(vs, [0, 25, 50, 75, 100])), rel=1e-12)
+                   for n, vs in values.items()}
+
+
 def test_all_null_measure_gives_nulls(spark):
     df = spark.createDataFrame([("a", 1.0, None), ("a", 2.0, None), (None, 5.0, 1.0)],
                                "g string, x double, y double")

@@ -8,16 +8,17 @@ distributed steps:
 1. one aggregation per group and measure: count, min, max, and approximate
    quantiles just below and above each target (``percentile_approx``, whose
    memory does not grow with the group);
-2. one pass that keeps only values inside those narrow bands, counted per
-   distinct value (everything below a band collapses into one count);
+2. one pass that counts values inside those narrow bands per distinct value;
+   everything below a band collapses into one count with its largest value,
+   everything above it into one with its smallest;
 3. a running count over each band, small by construction, which locates the
    exact ranks ``floor(p * (n - 1))`` and ``ceil(p * (n - 1))``.
 
 With accuracy ``A`` the approximate quantiles are within ``n / A`` ranks of
-their targets, and the bands reach ``3 n / A`` ranks to either side, so for
-``n >= A`` both exact ranks lie inside a band of about ``8 n / A`` rows.  Groups
-of at most ``exact_below`` values (which must be at least ``A``) use the whole
-group as the band: still bounded, and exact for any size.
+their targets, and the bands of about ``8 n / A`` rows reach ``3 n / A`` ranks to
+either side.  In a small group that is less than one rank, so an exact rank can
+be the last one before its band or the first one after it; the two values kept
+from there hold exactly those ranks.  All group sizes take the same steps.
 
 The result is interpolated linearly between those two order statistics.  If a
 band ever failed to contain its ranks the job stops with an error instead of
@@ -34,7 +35,6 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_NAMES = ("min", "q1", "median", "q3", "max")
 DEFAULT_ACCURACY = 10_000
-DEFAULT_EXACT_BELOW = 50_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -72,8 +72,7 @@ def _finish(groups: Sequence[str], names: Mapping[str, str],
 
 
 def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str, str],
-                        accuracy: int = DEFAULT_ACCURACY,
-                        exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
+                        accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact min, quartiles (linear interpolation) and max of each measure, per group.
 
     ``names`` maps each input column to the suffix of its output columns:
@@ -82,8 +81,6 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
     group whose values are all null gets nulls.  Every group present in ``df``
     (null keys included) has one output row.
     """
-    if exact_below < accuracy:
-        raise ValueError("exact_below must be at least the accuracy")
     # The input is read twice (statistics, then bands): materialize its projection
     # once in the shared checkpoint folder, which also cuts the lineage.
     long = _stack(df, groups, list(names)).checkpoint(eager=True)
@@ -103,30 +100,29 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
         for i, p in enumerate(QUARTILES)])).alias("_t")).select(
         *keys, "_n", "_t._p", "_t._lo_v", "_t._hi_v")
     pos = F.col("_p") * (F.col("_n") - 1)
-    small = F.col("_n") <= F.lit(exact_below)
     targets = targets.select(*keys, "_p", F.floor(pos).alias("_lo_rank"),
                              F.ceil(pos).alias("_hi_rank"),
-                             (pos - F.floor(pos)).alias("_frac"),
-                             F.when(small, F.lit(float("-inf"))).otherwise(F.col("_lo_v"))
-                             .alias("_lo_v"),
-                             F.when(small, F.lit(float("inf"))).otherwise(F.col("_hi_v"))
-                             .alias("_hi_v"))
-
-    # Values inside each band, counted per distinct value; values below the band
-    # collapse into one row with a null value.  Rows above the band are dropped.
-    in_band = null_safe_join(long.where(F.col("_v").isNotNull()), targets, keys).where(
-        F.col("_v") <= F.col("_hi_v"))
+                             (pos - F.floor(pos)).alias("_frac"), "_lo_v", "_hi_v")
+
+    # One row per distinct value inside each band (side 0), one for all values below it
+    # (-1) and one for all above it (1).
+    placed = null_safe_join(long.where(F.col("_v").isNotNull()), targets, keys).withColumn(
+        "_side", F.when(F.col("_v") < F.col("_lo_v"), -1).when(F.col("_v") > F.col("_hi_v"), 1)
+        .otherwise(0))
     tkeys = [*keys, "_p", "_lo_rank", "_hi_rank", "_frac"]
-    band = in_band.groupBy(*tkeys, F.when(F.col("_v") >= F.col("_lo_v"), F.col("_v"))
-                           .alias("_bv")).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = (Window.partitionBy(*tkeys).orderBy(F.col("_bv").asc_nulls_first())
+    inside = F.when(F.col("_side") == 0, F.col("_v")).alias("_inside")
+    band = placed.groupBy(*tkeys, "_side", inside).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.when(F.col("_side") < 0, F.max("_v")).otherwise(F.min("_v")).alias("_bv"))
+    w = (Window.partitionBy(*tkeys).orderBy("_side", "_bv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = band.withColumn("_upto", F.sum("_cnt").over(w)).withColumn(
         "_before", F.col("_upto") - F.col("_cnt"))
 
     def pick(rank: str) -> Column:
-        hit = F.col("_bv").isNotNull() & (F.col("_before") <= F.col(rank)) & \
-            (F.col(rank) < F.col("_upto"))
+        hit = (F.when(F.col("_side") < 0, F.col(rank) == F.col("_upto") - 1)
+               .when(F.col("_side") > 0, F.col(rank) == F.col("_before"))
+               .otherwise((F.col("_before") <= F.col(rank)) & (F.col(rank) < F.col("_upto"))))
         return F.max(F.when(hit, F.col("_bv")))
 
     picked = ranked.groupBy(*tkeys).agg(
