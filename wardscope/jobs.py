@@ -1,13 +1,16 @@
 """Runnable jobs: one function per analysis, taking a session and a table folder.
 
 Each job opens the clinical tables stored as ``<folder>/<name>.parquet`` and
-returns the analysis as a lazy DataFrame with default parameters; nothing runs
-until the caller acts on it.  Jobs that write (typed tables, extracts, streams)
+returns the analysis as a DataFrame with default parameters.  Most run nothing until the
+caller acts on it; the vital-sign series, exact summaries and survival first run a part
+whose result they use more than once.  Jobs that write (typed tables, extracts, streams)
 do so below a fresh folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscope.plans import cohorts, episodes, profiles, quality, reports, units, vitals
@@ -18,6 +21,9 @@ from wardscope.streaming import charting
 from wardscope.streaming.sources import table_stream
 
 
+_log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, folder: str) -> ClinicalTables:
     return ClinicalTables.from_folder(spark, folder)
 
@@ -170,6 +176,17 @@ def icu_death_listing(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.icu_death_listing(_t(spark, folder))
 
 
+def icu_death_table(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.icu_death_table(icu_death_listing(spark, folder))
+
+
+def cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
+    follow_up = cohorts.cohort_follow_up(_t(spark, folder)).checkpoint()
+    _log.warning("cohort survival leaves out %d admissions without usable follow-up",
+                 follow_up.where("day IS NULL").count())
+    return cohorts.cohort_survival(follow_up)
+
+
 def icu_stay_deaths(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.icu_stay_deaths(_t(spark, folder))
 
@@ -230,6 +247,10 @@ def icu_readmissions(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_readmissions(_t(spark, folder))
 
 
+def drug_courses(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.drug_courses(_t(spark, folder))
+
+
 def icu_los_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_los_mismatches(_t(spark, folder))
 

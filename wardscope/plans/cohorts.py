@@ -13,7 +13,7 @@ group in one task (see :mod:`wardscope.operators.summaries`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import calendar_age, micros_between, micros_to_days
@@ -180,6 +180,45 @@ def icu_death_listing(t: ClinicalTables, tolerance_hours: float = D.TOLERANCE_HO
         .alias("icd9_diagnoses_and_codes"))
 
 
+def icu_death_table(listing: DataFrame, digits: int = D.DIGITS) -> DataFrame:
+    """The case list with its ICU days rounded, halves to even, for a report."""
+    return listing.withColumn("total_days_in_icu", F.bround("total_days_in_icu", digits))
+
+
+def cohort_follow_up(t: ClinicalTables, age_range: tuple[int, int] = D.AGE_RANGE,
+                     code_prefix: str = D.CODE_PREFIX) -> DataFrame:
+    """Per cohort admission: gender, whole days followed since entering intensive care, and
+    whether they end in death.
+
+    Death counts when its date lies between those of the first ICU ``intime`` and of the
+    discharge; all other admissions are followed to discharge.  ``day`` is null where the
+    discharge is missing or before the ICU stay, which leaves nothing to follow.
+    """
+    start, died = F.to_date("start"), F.to_date("dod")
+    left = F.to_date("dischtime")
+    death = F.coalesce(died.between(start, left), F.lit(False))
+    return (cohort_stays(t, age_range, code_prefix)
+            .groupBy("hadm_id", "gender", "dod", "dischtime").agg(F.min("intime").alias("start"))
+            .select("hadm_id", "gender", death.alias("died"),
+                    F.when(F.col("dischtime") >= F.col("start"),
+                           F.datediff(F.when(death, died).otherwise(left), start)).alias("day")))
+
+
+def cohort_survival(follow_up: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival by gender: a row for each day on which an admission ends.
+
+    Admissions are counted per gender and day first, so the windows hold one row per day.
+    """
+    days = follow_up.where(F.col("day").isNotNull()).groupBy("gender", "day").agg(
+        F.count_if("died").alias("n_deaths"), F.count_if(~F.col("died")).alias("n_censored"))
+    by_day = Window.partitionBy("gender").orderBy("day")
+    onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = days.withColumn("n_at_risk", F.sum(F.col("n_deaths") + F.col("n_censored")).over(onwards))
+    survived = 1 - F.col("n_deaths") / F.col("n_at_risk")
+    return at_risk.select("gender", "day", "n_at_risk", "n_deaths", "n_censored",
+                          F.product(survived).over(by_day).alias("survival"))
+
+
 def icu_stay_deaths(t: ClinicalTables, tolerance_hours: float = D.TOLERANCE_HOURS) -> DataFrame:
     """Every ICU stay, flagged when the patient's death lies in its padded interval."""
     stays = t.icustays.select("icustay_id", "hadm_id", "subject_id", "intime", "outtime")

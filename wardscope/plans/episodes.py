@@ -3,7 +3,7 @@ the ward, drug and diagnosis lists as report text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import age_by_days, calendar_age, micros_between
@@ -107,3 +107,30 @@ def icu_readmissions(t: ClinicalTables, within_hours: float = 48.0,
     gap = micros_to_hours(micros_between("outtime", "next_intime"))
     return (paired.withColumn("gap_hours", gap)
             .where(F.col("next_icustay_id").isNotNull() & (F.col("gap_hours") <= within_hours)))
+
+
+def drug_courses(t: ClinicalTables, gap_days: int = 1) -> DataFrame:
+    """Unbroken courses of each drug per patient, joined from successive orders.
+
+    An order that starts at most ``gap_days`` days after the latest end so far continues the
+    course, also in another admission.  Names are compared in lower case and without extra
+    spaces; orders without a name or dates, or ending before they start, are left out.
+    """
+    name = F.regexp_replace(F.trim(F.lower("drug")), " +", " ")
+    orders = t.prescriptions.select(
+        "subject_id", name.alias("drug_name"), F.to_date("startdate").alias("start_date"),
+        F.to_date("enddate").alias("end_date"), "row_id").where(
+        F.col("drug_name").isNotNull() & (F.col("end_date") >= F.col("start_date"))).distinct()
+    # At most one row per patient, drug and calendar day reaches the windows.
+    starts = orders.groupBy("subject_id", "drug_name", "start_date").agg(
+        F.max("end_date").alias("end_date"), F.count(F.lit(1)).alias("n_orders"))
+    by_start = Window.partitionBy("subject_id", "drug_name").orderBy("start_date")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    is_new = F.col("start_date") > F.date_add(F.max("end_date").over(earlier), gap_days)
+    courses = (starts.withColumn("_new", F.coalesce(is_new, F.lit(True)).cast("int"))
+               .withColumn("_course", F.sum("_new").over(by_start)))
+    return courses.groupBy("subject_id", "drug_name", "_course").agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+        F.sum("n_orders").alias("n_orders")).select(
+        "subject_id", "drug_name", "start_date", "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("course_days"), "n_orders")

@@ -20,6 +20,8 @@ from wardscope.plans import defaults as D
 from wardscope.sources.tables import ClinicalTables
 
 IDS = ["subject_id", "hadm_id"]
+PATIENT_TABLES = ("patients", "admissions", "icustays", "transfers", "diagnoses_icd",
+                  "prescriptions")
 
 
 def matching_orders(t: ClinicalTables, drug: str = D.DRUG) -> DataFrame:
@@ -160,7 +162,13 @@ def diagnosis_drug_summary(t: ClinicalTables, anchors: DataFrame) -> DataFrame:
 
 def patient_profile_report(t: ClinicalTables, subject_id: int = D.SUBJECT_ID,
                            drug: str = D.DRUG) -> DataFrame:
-    """Admission summary plus diagnosis and drug lists of one patient's anchor."""
+    """Admission summary plus diagnosis and drug lists of one patient's anchor.
+
+    Every table is narrowed to the patient first, so its scan skips other patients' rows.
+    """
+    own = {name: t.table(name).where(F.col("subject_id") == F.lit(subject_id))
+           for name in PATIENT_TABLES}
+    t = ClinicalTables.from_frames(t.spark, d_icd_diagnoses=t.d_icd_diagnoses, **own)
     anchor = patient_anchor(t, subject_id, drug)
     summary = admission_summary(t, anchor)
     lists = diagnosis_drug_summary(t, anchor)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import MICROS_PER_DAY, calendar_age, micros_between
@@ -124,15 +124,15 @@ def unit_stay_long(comparison: DataFrame, units: Sequence[str] = D.UNITS,
     lo, hi = days_range
     cols = list(labels)
     long = comparison.unpivot(["curr_careunit"], cols, "variable", "value")
-    totals = (long.where(F.col("curr_careunit") == F.lit(total_label))
-              .select("variable", F.col("value").alias("overall_value")))
+    # One row per care unit and column: small whatever the size of the tables.
+    total = F.when(F.col("curr_careunit") == F.lit(total_label), F.col("value"))
+    long = long.withColumn("overall_value", F.max(total).over(Window.partitionBy("variable")))
     label_expr = None
     for name, label in labels.items():
         cond = F.col("variable") == F.lit(name)
         label_expr = F.when(cond, label) if label_expr is None else label_expr.when(cond, label)
     chosen = long.where(F.col("curr_careunit").isin(list(units)))
-    # The total row holds one value per column, so the right side has four rows.
-    return chosen.join(F.broadcast(totals), "variable", "left").select(
+    return chosen.select(
         "curr_careunit", "variable",
         F.when(F.col("value").between(lo, hi), F.col("value")).alias("value"),
         label_expr.alias("group_label"), "overall_value")

@@ -40,7 +40,8 @@ def labelled_measurements(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_IT
 def _attach_admissions(rows: DataFrame, admissions: DataFrame | None) -> DataFrame:
     """Attach each row's admission facts and the admission's first ``charttime``.
 
-    One partial aggregate gives every admission's first time and row count; it
+    The per-admission table is checkpointed (one row per admission), so charting is read
+    twice: once for it and once for the rows.  One partial aggregate gives every admission's first time and row count; it
     is narrowed to ``admissions`` (a per-admission table, such as the anchors)
     when given.  A single salted join then both keeps the rows of those
     admissions and attaches their facts, spreading each admission that holds
@@ -50,7 +51,7 @@ def _attach_admissions(rows: DataFrame, admissions: DataFrame | None) -> DataFra
     to the join too (to be dropped there), and must be spread as well.
     """
     counts = rows.groupBy("hadm_id").agg(F.min("charttime").alias("_first"),
-                                         F.count(F.lit(1)).alias("_n"))
+                                         F.count(F.lit(1)).alias("_n")).checkpoint()
     hot = hot_keys(counts, "hadm_id", "_n")
     per_adm = counts.drop("_n")
     if admissions is not None:
