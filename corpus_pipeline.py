@@ -1,7 +1,7 @@
 """Corpus preparation from raw documents to training shards.
 
 Each stage takes the documents that its predecessor kept and returns those it keeps, with
-the columns of the documents table; the last adds their shard.
+the columns of the documents table and a row number; the last puts their shard in its place.
 """
 
 from __future__ import annotations
@@ -14,47 +14,39 @@ from wardscope.llm.tables import read_table
 from wardscope.session import new_work_dir
 
 
-def _matching(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose id is in ``decisions`` (column _id), with its other columns."""
-    return docs.join(decisions, docs["doc_id"].eqNullSafe(decisions["_id"])).drop("_id")
+#: Number of a row, given by the first stage and written with its output. Ids can be missing or
+#: repeated, so the stages decide about rows.
+ROW = "row_number"
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the base checks and are probably good by the rules' votes.
+    """Keep rows whose text passes the base checks and is probably good by the rules' votes.
 
-    Documents are judged by id; where rows share one, all stay if any of them is good.
+    Adds the column ROW, by which the later stages tell rows apart.
     """
-    good = quality_rules.judged_documents(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return _matching(docs, good)
+    return quality_rules.good_rows(docs, ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; texts without words all stay.
-
-    Of rows that share the kept id, the one with the smallest text stays.
-    """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("id").alias("_id")).distinct()
-    return _matching(docs, kept)
+    """Keep one row of each group of near duplicates; texts without words all stay."""
+    return docs.join(near_duplicates.near_duplicates(docs, ROW).where("kept").select(F.col("id").alias(ROW)), ROW, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of the benchmark."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    leaked = decontamination.leaks(docs, benchmark).select(F.col("id").alias("_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_id"]), "left_anti")
+    """Leave out rows that hold a passage of the benchmark."""
+    leaked = decontamination.leaks(docs, read_table(spark, sf_dir, "benchmark"), ROW)
+    return docs.join(leaked.select(F.col("id").alias(ROW)).distinct(), ROW, "left_anti")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mixing.mix(mixing.with_leaves(docs), mixing.WEIGHTS).where("copies > 0")
-    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    columns = [docs[c] for c in docs.columns]
-    return _matching(docs, copies).select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    """Repeat or leave out rows so that sources meet their target weights."""
+    copies = mixing.mix(mixing.with_leaves(docs, ROW), mixing.WEIGHTS, ROW).where("copies > 0").select(ROW, "copies")
+    return docs.join(copies, ROW).select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the training shard of every document."""
-    return docs.withColumn("shard", sharding.rendezvous_shard(F.col("doc_id"), [1.0] * sharding.SHARDS))
+    """Add the training shard of every document; the rows' numbers end here."""
+    return docs.drop(ROW).withColumn("shard", sharding.rendezvous_shard(F.col("doc_id"), [1.0] * sharding.SHARDS))
 
 
 STAGES = [

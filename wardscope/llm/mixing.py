@@ -119,10 +119,10 @@ def mix(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], key: str =
     return rows.withColumn("copies", copies.cast("int")).select(*docs.columns, "copies")
 
 
-def with_leaves(docs: DataFrame) -> DataFrame:
+def with_leaves(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Thin rows of the documents table for mixing: key, tree levels and word count."""
     source = F.coalesce("source", F.lit("unknown"))
-    return docs.select("doc_id", _lookup(source, SOURCE_DOMAINS, "web").alias("domain"),
+    return docs.select(key, _lookup(source, SOURCE_DOMAINS, "web").alias("domain"),
                        F.coalesce("lang", F.lit("unknown")).alias("lang"), source.alias("source"),
                        F.size(word_array(F.col("text"))).cast("long").alias("n_tokens"))
 

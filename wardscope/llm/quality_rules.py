@@ -124,6 +124,24 @@ def base_failure(prefix: str = "") -> Column:
     return (words < 10) | (100 * repeats > 20 * words)
 
 
+def _with_verdict(voted: DataFrame, votes: Sequence[str], prefix: str = "") -> DataFrame:
+    judged = with_posterior(voted, votes, f"{prefix}quality_probability").withColumn(f"{prefix}base_failed", base_failure(prefix))
+    good = F.col(f"{prefix}quality_probability") >= KEEP_ABOVE
+    return judged.withColumn(f"{prefix}kept", ~F.col(f"{prefix}base_failed") & good)
+
+
+def good_rows(docs: DataFrame, number: str, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, each with a number of its own.
+
+    Every row is judged where it is read, so ids play no part. Texts are counted twice: once
+    to learn how reliable the rules are, and once to choose.
+    """
+    # The number also keeps the filter from moving below the counts and repeating them.
+    counted = text_counts(docs, text, "_").withColumn(number, F.monotonically_increasing_id())
+    votes = {f"_vote_{name}": vote for name, vote in rule_votes("_").items()}
+    return _with_verdict(counted.withColumns(votes), list(votes), "_").where("_kept").select(*docs.columns, number)
+
+
 def judged_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts, votes, posterior and verdict of every text, one row per row of ``docs``.
 
@@ -132,9 +150,7 @@ def judged_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     counted = text_counts(docs.select(key, text), text).drop(text)
     votes = {f"vote_{name}": vote for name, vote in rule_votes().items()}
-    judged = with_posterior(counted.withColumns(votes).checkpoint(), list(votes))
-    judged = judged.withColumn("base_failed", base_failure())
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= KEEP_ABOVE))
+    return _with_verdict(counted.withColumns(votes).checkpoint(), list(votes))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
