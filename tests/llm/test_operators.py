@@ -127,6 +127,14 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {(r.id, r.item) for r in decontamination.leaks(docs, benchmark).collect()} == {(1, 7), (2, 7)}
 
 
+def test_an_item_copied_without_its_last_words_is_a_leak(spark):
+    item = prose(98, 50).split()
+    cut, reworded = item[:45], item[:45] + ["quite", "another", "end", "stands", "here"]
+    docs = documents(spark, [(1, prose(1, 100) + " " + " ".join(cut)), (2, " ".join(reworded)), (3, prose(3, 300))])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {(r.id, r.item) for r in decontamination.leaks(docs, benchmark).collect()} == {(1, 7), (2, 7)}
+
+
 def test_pair_terms_equal_the_sum_over_all_pairs():
     model = quality_classifier.FactorisationMachine(6, 3)
     row = np.random.default_rng(0).random((1, 6)).astype(np.float32)

@@ -3,8 +3,9 @@
 Texts are cut into passages, weighted by TF-IDF over hashed words, and a randomised singular
 value decomposition of the passages gives every word a short latent vector. Windows of all
 texts are compared with the benchmark items by cosine in that space. Near ones are then
-checked word by word: the longest common subsequence must hold most of the item, and its
-answer (the last words) must be there too, so a text on the same subject is left alone.
+checked word by word: the longest common subsequence must hold most of the item. Unless a
+long run of the item is copied exactly, its last words, which often hold the answer, must be
+there too, so a text on the same subject is left alone.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PASSAGE_WORDS = 32
 NEAR = 0.35
 #: Share of an item's words, and of its answer's, that must occur in order.
 SIMILARITY, ANSWER_WORDS = 0.8, 5
+#: Share of an item that, copied without a change, needs no answer beside it.
+EXACT_RUN = 0.5
 #: Pairs of a window and an item whose words are looked up together, which bounds memory.
 PAIRS_AT_ONCE = 1 << 14
 _SHIFT = np.uint64(64 - 14)
@@ -110,12 +113,23 @@ def common_subsequence(text: np.ndarray, item: np.ndarray) -> np.ndarray:
     return best
 
 
+def longest_run(text: np.ndarray, item: np.ndarray) -> int:
+    """Number of words in the longest run that ``text`` and ``item`` share."""
+    run, longest = np.zeros(len(item) + 1, dtype=np.int64), 0
+    for word in text:
+        run[1:] = np.where(item == word, run[:-1] + 1, 0)
+        longest = max(longest, int(run.max()))
+    return longest
+
+
 def _is_leak(words: np.ndarray, item: np.ndarray) -> float:
-    """Share of the item's words found in order, or 0 if it or the answer falls short."""
+    """Share of the item's words found in order, or 0 if the text doesn't hold the item."""
     share = common_subsequence(words, item)[-1] / len(item)
+    if share < SIMILARITY:
+        return 0.0
     answer = item[-ANSWER_WORDS:]
     told = common_subsequence(words, answer)[-1] / len(answer)
-    return share if share >= SIMILARITY and told >= SIMILARITY else 0.0
+    return share if told >= SIMILARITY or longest_run(words, item) >= EXACT_RUN * len(item) else 0.0
 
 
 class BenchmarkIndex:
