@@ -177,3 +177,14 @@ def test_page_layout():
     page = "<title>no</title><p>One<p>Two<div hidden>no</div><ul><li>a<li>b</ul><table><tr><th>Name<th>N<tr><td>x<td>1</table>"
     assert page_text(page.replace("<title>no</title>", "<head><title>no</title></head>")) == "One\n\nTwo\n\n- a\n- b\n\nName  N\nx     1"
     assert page_text(None) is None and page_text("") == ""
+
+
+def test_a_head_ends_without_its_end_tag_or_a_body():
+    assert page_text("<head><title>T</title><p>Hello") == "Hello"
+    assert page_text("<html><head><title>T</title><meta charset=utf-8><script>x</script>\nHello <b>you</b>") == "Hello you"
+    assert page_text("<title>T</title><head><noscript><p>no</p></noscript></head><body>Hello") == "Hello"
+
+
+def test_text_of_drawings_and_formulas_is_kept():
+    page = "<p>Area <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> <svg><title>no</title><text>North</text><text>South</text></svg>"
+    assert page_text(page) == "Area a=2 North South"

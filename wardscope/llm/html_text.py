@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from wardscope.llm.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math datalist audio video canvas".split())
+UNSEEN = frozenset("head title script style template noscript iframe object datalist audio video canvas".split())
+#: What drawings and formulas hold besides the text they show.
+UNDRAWN = frozenset("desc metadata defs annotation annotation-xml".split())
+#: Start tags that can stand in the head; any other one, or text, ends it.
+HEAD_TAGS = frozenset("title meta link base style script noscript template".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote hr figure".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body details dialog dd div dt fieldset figcaption footer form header html legend li main nav "
-    "option section summary tr caption tbody thead tfoot td th title".split())
+    "option section summary tr caption tbody thead tfoot td th".split())
 #: Open elements that a start tag ends, and the elements beyond which it doesn't look for them.
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -72,6 +76,8 @@ class PageText(HTMLParser):
         self.mark = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1:] == ["head"] and tag not in HEAD_TAGS:
+            self._close({"head"}, set())
         if tag in IMPLIED:
             ended, limits = IMPLIED[tag]
             self._close(ended, limits, all_of_them=True)
@@ -82,10 +88,13 @@ class PageText(HTMLParser):
         if self.unseen:
             return
         named = dict(attrs)
-        if tag in UNSEEN or "hidden" in named or _HIDDEN.search(named.get("style") or ""):
+        undrawn = tag in UNDRAWN and ("svg" in self.open or "math" in self.open)
+        if tag in UNSEEN or undrawn or "hidden" in named or _HIDDEN.search(named.get("style") or ""):
             self.unseen = len(self.open) if tag not in VOID else 0
             return
-        if tag == "br":
+        if tag == "text" and "svg" in self.open:
+            self.handle_data(" ")  # each stands at a place of its own
+        elif tag == "br":
             self.boxes[-1].end_line()
         elif tag == "img" and named.get("alt"):
             self.handle_data(f" {named['alt']} ")
@@ -152,6 +161,8 @@ class PageText(HTMLParser):
         box.gap = True
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1:] == ["head"] and data.strip():
+            self._close({"head"}, set())
         if self.unseen:
             return
         if "pre" in self.open:
