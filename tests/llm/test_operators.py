@@ -83,6 +83,15 @@ def test_counts_of_a_text_match_a_plain_count(spark):
     assert (got[3].n_dup_lines, got[3].n_symbols) == (1, 2)
 
 
+def test_clean_texts_in_scripts_without_case_are_kept(spark):
+    # Made-up sentences in Arabic, Hebrew, Hindi and Korean, beside English ones and shouting.
+    plain = ["ذهب الولد إلى المدرسة في الصباح ثم عاد إلى البيت مع صديقه", "הילד הלך לבית הספר בבוקר ואחר כך חזר הביתה עם חבר שלו",
+             "लड़का सुबह स्कूल गया और फिर अपने दोस्त के साथ घर लौट आया", "소년은 아침에 학교에 가서 친구와 함께 공부하고 저녁에 집으로 돌아와 책을 읽고 일찍 잤다"]
+    texts = plain + [prose(i) for i in range(20)] + [prose(50).upper()]
+    got = {r.doc_id: r for r in quality_rules.judged_documents(documents(spark, list(enumerate(texts)))).collect()}
+    assert [got[i].kept for i in range(len(texts))] == [True] * 24 + [False]
+
+
 def test_rules_learn_that_lone_votes_can_be_right():
     good = quality_rules.estimate_posteriors({(1, 0): 900, (0, -1): 80, (1, -1): 5})
     assert good[1, 0] > 0.5 > good[0, -1]

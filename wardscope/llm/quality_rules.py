@@ -49,7 +49,7 @@ def text_counts(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFr
 
     n_words; word_chars (characters in words); n_symbols; n_dup_lines (lines with a word that
     equal an earlier line); n_repeat_words (words in five-word windows found twice or more);
-    n_lines (with a word) and n_lower (lower-case letters).
+    n_lines (with a word) and n_lower (lower-case letters, and letters and marks of scripts without case).
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.col("_words")
@@ -61,7 +61,7 @@ def text_counts(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFr
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": bind(words, _repeated_words),
         "n_lines": F.size(lines),
-        "n_lower": F.length(whole) - F.length(F.regexp_replace(whole, r"\p{Ll}+", "")),
+        "n_lower": F.length(whole) - F.length(F.regexp_replace(whole, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")),
     }
     return (docs.withColumn("_words", word_array(F.col(text)))
             .withColumns({prefix + name: count.cast("long") for name, count in counts.items()}).drop("_words"))
