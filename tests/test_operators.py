@@ -214,3 +214,9 @@ def test_hour_bucket_counts_whole_periods_since_1970(spark):
                .orderBy("ts").collect()]
         want = [((t - datetime(1970, 1, 1)) // timedelta(hours=1)) // hours for t in sorted(stamps)]
         assert got == want
+
+
+def test_exact_summary_joins_its_targets_without_a_shuffle(spark):
+    df = spark.range(1000).selectExpr("id % 3 AS g", "CAST(id AS double) AS x")
+    plan = five_number_summary(df, ["g"], {"x": "x"})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -13,7 +13,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscope.plans import cohorts, episodes, profiles, quality, reports, units, vitals
+from wardscope.plans import cohorts, episodes, illness, monitoring, outcomes, profiles, quality, reports, units
+from wardscope.plans import vitals, wards
 from wardscope.session import new_work_dir
 from wardscope.sources.loading import load_clinical_tables as _load
 from wardscope.sources.tables import ClinicalTables
@@ -275,6 +276,39 @@ def admission_diagnosis_lists(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.admission_diagnosis_lists(_t(spark, folder))
 
 
+# Illness and outcomes -------------------------------------------------------------------
+
+def admission_comorbidity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return illness.admission_comorbidity_scores(_t(spark, folder))
+
+
+def similar_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return illness.similar_admissions(_t(spark, folder))
+
+
+def exposure_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.exposure_effect(_t(spark, folder))
+
+
+def icu_death_risk(spark: SparkSession, folder: str) -> DataFrame:
+    scored = outcomes.icu_death_risk(_t(spark, folder)).checkpoint()
+    _log.warning("log loss of the estimated risks: %s; of the overall share of deaths: %s",
+                 *outcomes.log_losses(scored, "died"))
+    return scored
+
+
+def low_oxygen_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.low_oxygen_episodes(_t(spark, folder))
+
+
+def unit_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return wards.unit_occupancy(_t(spark, folder))
+
+
+def ward_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return wards.ward_contacts(_t(spark, folder))
+
+
 # Data checks and extracts --------------------------------------------------------------
 
 def clinical_data_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,6 +322,11 @@ def write_report_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.write_report_extracts(_t(spark, folder), new_work_dir(spark, "extracts"))
 
 
+def report_tables(spark: SparkSession, folder: str,
+                  choices: reports.ReportChoices = reports.ReportChoices()) -> DataFrame:
+    return reports.write_report_tables(_t(spark, folder), new_work_dir(spark, "report-tables"), choices)
+
+
 def extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     listing = cohorts.icu_death_listing(_t(spark, folder))
     path = f"{new_work_dir(spark, 'extracts')}/icu_death_listing"

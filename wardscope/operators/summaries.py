@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_NAMES = ("min", "q1", "median", "q3", "max")
 DEFAULT_ACCURACY = 10_000
+#: Most groups whose quantile targets (three short rows each) are sent to every task.
+BROADCAST_GROUPS = 10_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -91,7 +93,7 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
         probes += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = long.groupBy(*keys).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", probes, accuracy).alias("_approx"))
+        F.percentile_approx("_v", probes, accuracy).alias("_approx")).checkpoint()
 
     # One target per group, measure and quartile, with its exact ranks and band.
     targets = stats.select(*keys, "_n", F.explode(F.array(*[
@@ -103,6 +105,8 @@ def five_number_summary(df: DataFrame, groups: Sequence[str], names: Mapping[str
     targets = targets.select(*keys, "_p", F.floor(pos).alias("_lo_rank"),
                              F.ceil(pos).alias("_hi_rank"),
                              (pos - F.floor(pos)).alias("_frac"), "_lo_v", "_hi_v")
+    if stats.count() <= BROADCAST_GROUPS:  # then the values need no shuffle to meet their targets
+        targets = F.broadcast(targets)
 
     # One row per distinct value inside each band (side 0), one for all values below it
     # (-1) and one for all above it (1).

@@ -7,6 +7,8 @@ is present), and reading always uses a declared schema, never inference.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
@@ -37,10 +39,11 @@ def _text_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a CSV folder with a header of its (lower-case) column names."""
-    lowered = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
-    _text_timestamps(lowered).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_extract(df: DataFrame, path: str, mode: str = "errorifexists",
+                  headings: Sequence[str] | None = None) -> None:
+    """Write ``df`` as a CSV folder with a header: ``headings``, or its lower-case column names."""
+    named = _text_timestamps(df).toDF(*(headings or [c.lower() for c in df.columns]))
+    named.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
