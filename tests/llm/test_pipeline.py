@@ -41,3 +41,13 @@ def test_the_whole_pipeline_returns_documents_with_shards(spark, scratch):
     out = corpus_pipeline.run(spark, scratch)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
     assert {r.text for r in out.select("text").collect()} <= {t[1] for t in texts} and out.count() > 0
+
+
+def test_further_columns_keep_their_values(spark, scratch):
+    names = ["copies", "row_number", "_words", "shard", "kept", "id"]
+    rows = [(i, prose(i), "en", "src0", 0, *[i * 10 + k for k in range(len(names))]) for i in range(40)]
+    spark.createDataFrame(rows, COLUMNS + "".join(f", {n} int" for n in names)).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(7, prose(999, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch)
+    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", *names, "training_shard"]
+    assert out.count() > 0 and all([r[n] for n in names] == [r["doc_id"] * 10 + k for k in range(len(names))] for r in out.collect())

@@ -20,6 +20,8 @@ from wardscope.llm.tables import read_table, word_array
 LEVELS = ("domain", "lang", "source")
 #: How many times one text may be used.
 MAX_EPOCHS = 4
+#: Most leaves of the tree whose plan (a short row each) is sent to every task.
+BROADCAST_LEAVES = 10_000
 #: Slices of a leaf's random order. Only the slice in which the budget ends is sorted.
 SLICES = 1 << 12
 
@@ -105,15 +107,17 @@ def mix(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], key: str =
             .groupBy(*LEVELS).agg(F.max(F.struct("_slice", "_before")).alias("_end")))
     # A row for each leaf of the tree: as many as there are sources and languages.
     plan = leaf.join(ends, list(LEVELS), "left").select(
-        *LEVELS, "_whole", "_rest", F.col("_end._slice").alias("_last"), F.col("_end._before").alias("_start"))
-    rows = rows.join(plan, list(LEVELS), "left")
+        *LEVELS, "_whole", "_rest", F.col("_end._slice").alias("_last"), F.col("_end._before").alias("_start")).checkpoint()
+    # Few leaves travel to the rows, which then need no shuffle by source.
+    sent = F.broadcast if plan.count() <= BROADCAST_LEAVES else lambda leaves: leaves
+    rows = rows.join(sent(plan), list(LEVELS), "left")
     at_end = F.col("_slice") == F.col("_last")
     edge = (rows.where(at_end).groupBy(*LEVELS, "_slice", "_place", "_start", "_rest").agg(F.sum(tokens).alias("_n"))
             .withColumn("_upto", F.col("_start") + F.coalesce(F.sum("_n").over(
                 Window.partitionBy(*LEVELS).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
             .where(F.col("_upto") < F.col("_rest") - 0.5)
             .groupBy(*LEVELS).agg(F.max("_place").alias("_cut")))
-    rows = rows.join(edge, list(LEVELS), "left")
+    rows = rows.join(sent(edge), list(LEVELS), "left")
     more = F.when(F.col("_slice") < F.col("_last"), 1).when(at_end & (F.col("_place") <= F.col("_cut")), 1).otherwise(0)
     copies = F.when(F.coalesce(F.col(tokens), F.lit(0)) > 0, F.coalesce(F.col("_whole"), F.lit(0)) + more).otherwise(0)
     return rows.withColumn("copies", copies.cast("int")).select(*docs.columns, "copies")
