@@ -9,6 +9,7 @@ from tests.frames import tables
 from wardscope.operators.regression import least_squares
 from wardscope.plans.illness import CHARLSON, admission_comorbidity_scores, code_families, similar_admissions
 from wardscope.plans.outcomes import cross_fitted_risk, exposure_effect, first_day_vitals, icu_death_risk, log_losses
+from wardscope.plans.outcomes import unit_mortality_ratios
 
 # One code inside each condition, with a code just outside it.
 EXAMPLES = {
@@ -154,3 +155,25 @@ row_id,hadm_id,itemid,charttime,valuenum
     scored = {r["icustay_id"]: r for r in icu_death_risk(t).collect()}
     assert set(scored) == {1, 4}
     assert all(0 < r["risk"] < 1 and r["died"] is False for r in scored.values())
+
+
+def test_units_are_compared_over_patients_alike(spark):
+    # Four alike admissions with two deaths, and one of another kind (no gender) that survives.
+    t = tables(spark, patients="""
+subject_id,gender,dob,dod
+1,M,2080-01-01,2130-01-02
+2,m,2080-01-01,2130-01-05 00:00:00
+3,M,2080-01-01,2130-01-06
+4,M,2080-01-01,
+5,,2080-01-01,""", admissions="subject_id,hadm_id,admittime,dischtime\n" + "\n".join(
+        f"{i},{i},2130-01-01 10:00:00,2130-01-05 09:00:00" for i in range(1, 6)) + "\n4,6,2130-01-01,", icustays="""
+icustay_id,hadm_id,first_careunit,intime
+11,1,CCU,2130-01-02
+10,1,MICU,2130-01-02
+2,2,CCU,2130-01-02
+3,3,CCU,2130-01-02
+4,4,MICU,2130-01-02
+5,5,SICU,2130-01-02
+6,6,SICU,2130-01-02""")
+    assert {tuple(r) for r in unit_mortality_ratios(t).collect()} == {
+        ("MICU", 2, 1, 1.0, 1.0), ("CCU", 2, 1, 1.0, 1.0), ("SICU", 1, 0, 0.0, None)}

@@ -297,6 +297,10 @@ def icu_death_risk(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
+def unit_mortality_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.unit_mortality_ratios(_t(spark, folder))
+
+
 def low_oxygen_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.low_oxygen_episodes(_t(spark, folder))
 

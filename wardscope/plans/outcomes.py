@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscope.functions.temporal import MICROS_PER_DAY, calendar_age
@@ -139,3 +139,27 @@ def icu_death_risk(t: ClinicalTables, hours: int = 24) -> DataFrame:
     """
     rows, inputs = stay_risk_inputs(t, hours)
     return cross_fitted_risk(rows, inputs, "subject_id", "died")
+
+
+def unit_mortality_ratios(t: ClinicalTables) -> DataFrame:
+    """Hospital deaths of each first care unit beside those expected from its patients' age, gender and comorbidity.
+
+    An admission's risk is the share of deaths among all admissions alike in these, in any unit.
+    Admissions are counted by unit and kind first, so only these counts are compared.
+    """
+    unit = t.icustays.groupBy("hadm_id").agg(
+        F.min(F.struct("intime", "icustay_id", "first_careunit"))["first_careunit"].alias("first_careunit"))
+    died = F.coalesce(F.to_date("dod").between(F.to_date("admittime"), F.to_date("dischtime")), F.lit(False))
+
+    def band(value: str, starts: Sequence[int]) -> Column:
+        return sum((F.when(F.col(value) >= start, 1).otherwise(0) for start in starts), F.lit(0))
+
+    kind = ["gender", "age_band", "comorbidity_band"]
+    counts = (admission_case_mix(t).where("dischtime IS NOT NULL").join(unit, "hadm_id")
+              .withColumn("age_band", band("age", (18, 45, 65, 80))).withColumn("comorbidity_band", band("comorbidity", (1, 3, 5)))
+              .groupBy("first_careunit", *kind).agg(F.count(F.lit(1)).alias("n"), F.count_if(died).alias("deaths")))
+    alike = Window.partitionBy(*kind)
+    expected = F.col("n") * F.sum("deaths").over(alike) / F.sum("n").over(alike)
+    return counts.withColumn("expected", expected).groupBy("first_careunit").agg(
+        F.sum("n").alias("n_admissions"), F.sum("deaths").alias("n_deaths"), F.sum("expected").alias("expected_deaths")
+    ).withColumn("ratio", F.when(F.col("expected_deaths") > 0, F.col("n_deaths") / F.col("expected_deaths")))
