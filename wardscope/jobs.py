@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscope.plans import cohorts, episodes, illness, monitoring, outcomes, profiles, quality, reports, units
-from wardscope.plans import vitals, wards
+from wardscope.plans import timeline, vitals, wards
 from wardscope.session import new_work_dir
 from wardscope.sources.loading import load_clinical_tables as _load
 from wardscope.sources.tables import ClinicalTables
@@ -252,6 +252,10 @@ def drug_courses(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.drug_courses(_t(spark, folder))
 
 
+def concurrent_drugs(spark: SparkSession, folder: str) -> DataFrame:
+    return episodes.concurrent_drugs(_t(spark, folder))
+
+
 def icu_los_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.icu_los_mismatches(_t(spark, folder))
 
@@ -301,6 +305,23 @@ def unit_mortality_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.unit_mortality_ratios(_t(spark, folder))
 
 
+def baseline_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.baseline_characteristics(_t(spark, folder))
+
+
+def early_warning_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.early_warning_alerts(_t(spark, folder))
+
+
+def patient_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log, stored as a table; events that have no place in it are counted in the job's log."""
+    t, path = _t(spark, folder), f"{new_work_dir(spark, 'event-log')}/events"
+    timeline.patient_event_log(t).write.parquet(path)
+    untimed = {r["event_type"]: r["n_events"] for r in timeline.untimed_events(t).collect()}
+    _log.warning("events without a time: %s", untimed or "none")
+    return spark.read.parquet(path)
+
+
 def low_oxygen_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.low_oxygen_episodes(_t(spark, folder))
 

@@ -134,3 +134,24 @@ def drug_courses(t: ClinicalTables, gap_days: int = 1) -> DataFrame:
         F.sum("n_orders").alias("n_orders")).select(
         "subject_id", "drug_name", "start_date", "end_date",
         (F.datediff("end_date", "start_date") + 1).alias("course_days"), "n_orders")
+
+
+def concurrent_drugs(t: ClinicalTables, gap_days: int = 1, block_days: int = 32) -> DataFrame:
+    """Pairs of drugs that patients were on at the same time, with the patients and days concerned.
+
+    A patient is on a drug on every day of its courses. Courses are cut into blocks of days and
+    meet within their patient and block, so a long history is never compared with itself as a whole.
+    """
+    first, last = F.unix_date("start_date"), F.unix_date("end_date")
+    blocks = F.sequence(F.floor(first / block_days), F.floor(last / block_days))
+    pieces = drug_courses(t, gap_days).select(
+        "subject_id", F.col("drug_name").alias("drug_a"), first.alias("first"), last.alias("last"), F.explode(blocks).alias("block")
+    ).withColumn("first", F.greatest("first", F.col("block") * block_days)).withColumn(
+        "last", F.least("last", (F.col("block") + 1) * block_days - 1))
+    other = pieces.select("subject_id", "block", F.col("drug_a").alias("drug_b"), F.col("first").alias("other_first"),
+                          F.col("last").alias("other_last"))
+    days = F.least("last", "other_last") - F.greatest("first", "other_first") + 1
+    by_patient = (pieces.join(other, ["subject_id", "block"]).where((F.col("drug_a") < F.col("drug_b")) & (days > 0))
+                  .groupBy("drug_a", "drug_b", "subject_id").agg(F.sum(days).alias("days")))
+    return by_patient.groupBy("drug_a", "drug_b").agg(
+        F.count(F.lit(1)).alias("n_patients"), F.sum("days").alias("shared_days"))

@@ -16,7 +16,7 @@ from wardscope.plans import defaults as D
 from wardscope.plans.cohorts import icu_stay_deaths
 from wardscope.plans.illness import admission_case_mix
 from wardscope.plans.profiles import icu_micros_per_admission
-from wardscope.plans.units import exposed_admissions
+from wardscope.plans.units import exposed_admissions, exposure_cohort
 from wardscope.sources.tables import ClinicalTables
 
 #: Terms of the exposure model, in the order of its rows.
@@ -163,3 +163,36 @@ def unit_mortality_ratios(t: ClinicalTables) -> DataFrame:
     return counts.withColumn("expected", expected).groupBy("first_careunit").agg(
         F.sum("n").alias("n_admissions"), F.sum("deaths").alias("n_deaths"), F.sum("expected").alias("expected_deaths")
     ).withColumn("ratio", F.when(F.col("expected_deaths") > 0, F.col("n_deaths") / F.col("expected_deaths")))
+
+
+def baseline_characteristics(t: ClinicalTables, drug: str = D.DRUG, age_range: tuple[int, int] = D.AGE_RANGE,
+                             code_prefix: str = D.CODE_PREFIX) -> DataFrame:
+    """Cohort admissions with and without the drug side by side, to show where the groups differ.
+
+    Age and comorbidity have a row each with the groups' means; gender, admission type, insurance,
+    marital status and ethnicity have one for each level, with its share of either group.
+    ``difference`` is standardised: divided by the root of the mean of both groups' variances.
+    """
+    groups = exposure_cohort(t, age_range, code_prefix, drug).select("hadm_id", "exposed").distinct()
+    rows = admission_case_mix(t).join(groups, "hadm_id")
+    sides = {"exposed": F.col("exposed"), "unexposed": ~F.col("exposed")}
+    means = [F.struct(
+        F.lit(name).alias("characteristic"), F.lit(None).cast("string").alias("level"),
+        *[F.count_if(side).alias(f"n_{group}") for group, side in sides.items()],
+        *[F.avg(F.when(side, F.col(name))).alias(f"{group}_value") for group, side in sides.items()],
+        *[F.var_samp(F.when(side, F.col(name))).alias(f"{group}_variance") for group, side in sides.items()])
+        for name in ("age", "comorbidity")]
+    numbers = rows.agg(F.array(*means).alias("_rows")).select(F.inline("_rows"))
+
+    kinds = ["gender", "admission_type", "insurance", "marital_status", "ethnicity"]
+    levels = rows.unpivot(["exposed"], kinds, "characteristic", "level").groupBy("characteristic", "level").agg(
+        *[F.count_if(side).alias(group) for group, side in sides.items()])
+    whole = Window.partitionBy("characteristic")  # one row for each level
+    shares = levels.select("*", *[F.sum(group).over(whole).alias(f"n_{group}") for group in sides])
+    for group in sides:
+        share = F.try_divide(group, f"n_{group}")
+        shares = shares.withColumn(f"{group}_value", share).withColumn(f"{group}_variance", share * (1 - share))
+    spread = F.sqrt((F.col("exposed_variance") + F.col("unexposed_variance")) / 2)
+    return numbers.unionByName(shares.drop(*sides)).select(
+        "characteristic", "level", "n_exposed", "n_unexposed", "exposed_value", "unexposed_value",
+        F.try_divide(F.col("exposed_value") - F.col("unexposed_value"), spread).alias("difference"))
