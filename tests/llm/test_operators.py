@@ -166,17 +166,16 @@ def test_sorted_sequence_and_saved_trie(tmp_path):
     values = np.unique(np.random.default_rng(1).integers(0, 10**9, 3000))
     sequence = SortedSequence.of(values, 10**9)
     assert (sequence.find(values) == np.arange(len(values))).all() and (sequence.find(values[values > 0] - 1)[1:] < len(values)).all()
-    words, pairs = np.array([5, 9], np.uint64), np.array([[0, 1], [1, 0]])
-    trie = NgramTrie.of(words, np.array([4.0, 4.0]), 11.0, pairs, np.array([3.0, 2.0]), np.array([[0, 1, 0]]), np.array([2.0]))
+    pairs, before = np.array([7, 7, 7, 9, 9, 4]), np.array([1, 1, 2, 0, 0, 3])
+    trie = NgramTrie.of(pairs, before, 10)
     trie.save(str(tmp_path))
-    numbers, first = trie.number(np.array([5, 9, 5, 7], np.uint64)), np.array([True, False, False, False])
-    assert (NgramTrie.open(str(tmp_path)).score(numbers, first) == trie.score(numbers, first)).all()
+    pair, triple = NgramTrie.open(str(tmp_path)).counts(np.array([7, 7, 9, 4, 5]), np.array([1, 2, 0, 3, 1]))
+    assert np.allclose(10 ** pair, [3, 3, 2, 0, 0]) and np.allclose(10 ** triple, [2, 0, 0, 0, 0])
 
 
 def test_word_scores_match_a_plain_count(spark):
     docs = documents(spark, [(1, "a b a"), (1, "a b a"), (2, None), (3, "c a")])
-    trie, counts, total, different = language_model.train(docs.where("doc_id < 3").select("text"))
-    got = sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in language_model.score(docs, trie, counts, total, different).collect())
+    got = sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in language_model.score(docs, F.col("doc_id") < 3).collect())
     p = lambda c: math.log10((c + 1) / (9 + 3 + 1))
     one = (1, 4, 4, round(2 * p(4) + p(2) + p(3), 6))
     assert got == [one, one, (2, 1, 1, round(p(3), 6)), (3, 3, 2, round(p(0) + p(4) + p(3), 6))]

@@ -84,45 +84,36 @@ def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class NgramTrie:
-    """Words, pairs and triples with smoothed log10 probabilities, to score token sequences.
+    """Repeated pairs of words, and the words before them, with quantised logarithms of their counts.
 
-    Built from counts by absolute discounting: an n-gram keeps its count less DISCOUNT, and
-    what its context has left goes to shorter n-grams. ``unit`` is the count of all tokens and
-    words plus one, so a word alone has probability (count + 1) / unit.
+    The first level holds the pairs. The second holds, below each pair, the words that came
+    before it: a triple is found by its place relative to its pair. N-grams seen fewer than
+    ``least`` times are left out.
     """
 
-    DISCOUNT = 0.75
+    BITS = 32
 
     def __init__(self, arrays: Mapping[str, np.ndarray]):
         self.arrays = dict(arrays)
-        self.words = arrays["words"]
-        self.alone = arrays["alone"]
         self.levels = [SortedSequence(*(arrays[f"{part}{k}"] for part in ("low", "high", "zeros", "shape"))) for k in (2, 3)]
 
     @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray, unit: float, pairs: np.ndarray, pair_counts: np.ndarray,
-           triples: np.ndarray, triple_counts: np.ndarray) -> NgramTrie:
-        """Build from sorted word hashes and sorted rows of word numbers, with their counts.
-
-        The first two and the last two words of every triple must be among the pairs.
-        """
-        size, discount = len(words), cls.DISCOUNT
-        alone = (counts + 1) / unit
-        two = SortedSequence.of(pairs[:, 0] * size + pairs[:, 1], size * size + 1)
-        held = np.bincount(pairs[:, 0], pair_counts - discount, minlength=size)
-        left = 1 - held / np.maximum(counts, 1)
-        pair = (pair_counts - discount) / counts[pairs[:, 0]] + left[pairs[:, 0]] * alone[pairs[:, 1]]
-        parent = two.find(triples[:, 0] * size + triples[:, 1])
-        three = SortedSequence.of(parent * size + triples[:, 2], len(pairs) * size + 1)
-        held = np.bincount(parent, triple_counts - discount, minlength=len(pairs))
-        rest = 1 - held / np.maximum(pair_counts, 1)
-        shorter = pair[two.find(triples[:, 1] * size + triples[:, 2])]
-        triple = (triple_counts - discount) / pair_counts[parent] + rest[parent] * shorter
-        arrays = {"words": words, "alone": np.log10(alone)}
-        for name, values in (("pair", pair), ("triple", triple), ("left", left), ("rest", rest)):
-            arrays[name], arrays[name + "_value"] = quantise(np.log10(np.maximum(values, 1e-12)))
-        for k, level in ((2, two), (3, three)):
+    def of(cls, pairs: np.ndarray, before: np.ndarray, bound: int, least: int = 2) -> NgramTrie:
+        """Count occurrences: each has its pair, a number below ``bound``, and the word before it,
+        a number below 2 ** BITS, or 0 if there is none."""
+        arrays, codes = {}, pairs.astype(np.int64)
+        for k in (2, 3):
+            seen, counts = np.unique(codes, return_counts=True)
+            seen, counts = seen[counts >= least], counts[counts >= least]
+            level = SortedSequence.of(seen, bound)
             arrays |= {f"low{k}": level.low, f"high{k}": level.high, f"zeros{k}": level.zeros, f"shape{k}": level.shape}
+            arrays[f"count{k}"], arrays[f"value{k}"] = quantise(np.log10(counts))
+            if k == 2 and len(seen):
+                place = np.minimum(np.searchsorted(seen, codes), len(seen) - 1)
+                known = (seen[place] == codes) & (before > 0)
+                codes, bound = (place[known] << cls.BITS) + before[known].astype(np.int64), (len(seen) << cls.BITS) + 1
+            elif k == 2:
+                codes = codes[:0]
         return cls(arrays)
 
     def save(self, folder: str) -> None:
@@ -133,43 +124,19 @@ class NgramTrie:
     @classmethod
     def open(cls, folder: str) -> NgramTrie:
         """Map a saved trie into memory without reading it."""
-        names = ["words", "alone", *(f"{a}{b}" for a in ("pair", "triple", "left", "rest") for b in ("", "_value")),
-                 *(f"{part}{k}" for part in ("low", "high", "zeros", "shape") for k in (2, 3))]
+        names = [f"{part}{k}" for part in ("low", "high", "zeros", "shape", "count", "value") for k in (2, 3)]
         return cls({name: np.load(f"{folder}/{name}.npy", mmap_mode="r") for name in names})
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word, or -1 if the trie has no such word."""
-        if not len(self.words):
-            return np.full(len(hashes), -1, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def _level(self, depth: int, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Node below each parent for the word, or -1; equal questions are asked once."""
-        known = np.flatnonzero((parent >= 0) & (word >= 0))
-        out = np.full(len(parent), -1, dtype=np.int64)
-        asked, back = np.unique(parent[known] * len(self.words) + word[known], return_inverse=True)
-        out[known] = self.levels[depth].find(asked)[back]
-        return out
-
-    def score(self, numbers: np.ndarray, new_text: np.ndarray) -> np.ndarray:
-        """log10 probability of every token given up to two before it in its text.
-
-        ``numbers`` are from :meth:`number`; ``new_text`` marks first tokens. For a word that the
-        trie lacks (-1), this is only what its context gives it: add the word's own.
-        """
-        value = lambda name, at: self.arrays[name + "_value"][self.arrays[name][at]]
-        before = np.where(new_text, -1, np.roll(numbers, 1))
-        pair = self._level(0, before, numbers)
-        context = np.where(new_text, -1, np.roll(pair, 1))
-        triple = self._level(1, context, numbers)
-        out = np.where(numbers >= 0, self.alone[numbers] if len(self.alone) else 0.0, 0.0)
-        some = np.flatnonzero(before >= 0)
-        out[some] += value("left", before[some])
-        some = np.flatnonzero(pair >= 0)
-        out[some] = value("pair", pair[some])
-        some = np.flatnonzero(context >= 0)
-        out[some] += value("rest", context[some])
-        some = np.flatnonzero(triple >= 0)
-        out[some] = value("triple", triple[some])
+    def counts(self, pairs: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the counts of pairs and of triples; minus infinity where the trie lacks one."""
+        asked, back = np.unique(pairs.astype(np.int64), return_inverse=True)
+        pair = self.levels[0].find(asked)[back]
+        triple = np.full(len(pairs), -1, dtype=np.int64)
+        known = np.flatnonzero((pair >= 0) & (before > 0))
+        triple[known] = self.levels[1].find((pair[known] << self.BITS) + before[known].astype(np.int64))
+        return self._value(2, pair), self._value(3, triple)
+
+    def _value(self, k: int, places: np.ndarray) -> np.ndarray:
+        out = np.full(len(places), -np.inf)
+        out[places >= 0] = self.arrays[f"value{k}"][self.arrays[f"count{k}"][places[places >= 0]]]
         return out
