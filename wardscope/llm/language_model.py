@@ -48,11 +48,23 @@ GROUP_BYTES, GROUPS = 8 << 20, 64
 END = np.uint64(1)
 #: Positions packed at once.
 _PACKED = 1 << 20
-_PAIR_BITS = 39
-_RARE = 255
-#: A token as sent to its group: its pair (with a bit for the end token), the word before the pair, and the
-#: quantised logarithms of what its own word and its context give it.
-_TOKEN = np.dtype([("low", "<u4"), ("high", "u1"), ("before", "<u4"), ("word", "u1"), ("context", "u1")])
+_PAIR_BITS = 40
+#: Stands for a word that isn't common; its code is sent beside.
+_RARE = np.uint32(0xFFFFFFFF)
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, their first bytes together, then their second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unsqueeze(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    parts = [np.zeros(0, dtype)]
+    for cell in column.to_pylist():
+        planes = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8], "little"), codec="zstd"), np.uint8)
+        parts.append(planes.reshape(np.dtype(dtype).itemsize, -1).T.copy().reshape(-1).view(dtype))
+    return np.concatenate(parts)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,15 +142,28 @@ class _Known:
         self.tags = _Counts()  # by the part of a code that is sent with a token
         self.tags.codes, self.tags.n = tags[order], crowded.n[order]
 
+        # Common words are sent by their rank, which takes less room than their code.
+        order = np.argsort(-words.n, kind="stable")
+        self.ranked, self.ranked_n = words.codes[order], words.n[order]
+        self.rank = np.empty(len(order), np.uint32)
+        self.rank[order] = np.arange(len(order), dtype=np.uint32)
+
     def alone(self, n: np.ndarray) -> np.ndarray:
         return np.log10((np.maximum(n, 0) + 1) / self.unit)
 
-    def pack(self, logs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Logarithms between -log10(unit) and 0 in a byte; _RARE where the count isn't known here."""
-        return np.where(n < 0, _RARE, np.rint(np.clip(-logs / np.log10(self.unit + PRIOR), 0, 1) * (_RARE - 1))).astype(np.uint8)
+    def ranks(self, codes: np.ndarray) -> np.ndarray:
+        """Rank of each common word, and _RARE for other words."""
+        if not len(self.rank):
+            return np.full(len(codes), _RARE)
+        at = np.minimum(np.searchsorted(self.words.codes, codes), len(self.rank) - 1)
+        return np.where(self.words.codes[at] == codes, self.rank[at], _RARE)
 
-    def unpack(self, codes: np.ndarray) -> np.ndarray:
-        return np.where(codes == _RARE, 0.0, codes * (-np.log10(self.unit + PRIOR) / (_RARE - 1)))
+    def words_of(self, ranks: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and counts of words from their ranks and the codes of the others, which have count -1."""
+        codes, n, common = np.zeros(len(ranks), np.uint64), np.full(len(ranks), -1.0), ranks != _RARE
+        codes[common], n[common] = self.ranked[ranks[common]], self.ranked_n[ranks[common]]
+        codes[~common] = rare
+        return codes, n
 
 
 def _gain(pair: np.ndarray, triple: np.ndarray, word: np.ndarray, context: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
@@ -216,19 +241,19 @@ def _text_rows(rows: DataFrame, shared) -> DataFrame:
 def _packed_tokens(rows: DataFrame, shared, groups: int) -> DataFrame:
     """The tokens of all texts, packed into one row for each group and some texts."""
     def pack(parts: list[tuple]) -> pa.RecordBatch:
-        row, twin, learns, length, tokens, group, codes, contexts = (np.concatenate(column) for column in zip(*parts))
+        row, twin, learns, length, group, word, context, before, codes, contexts = (np.concatenate(column) for column in zip(*parts))
         text = np.repeat(np.arange(len(row)), length)
         order = np.argsort(group, kind="stable")
         cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
         columns = []
         for at in np.split(order, cuts[1:]):
             texts, sizes = np.unique(text[at], return_counts=True)
-            columns.append((int(group[at[0]]), row[texts].tobytes(), twin[texts].tobytes(), learns[texts].tobytes(),
-                            sizes.astype(np.uint32).tobytes(), tokens[at].tobytes(),
-                            codes[at][tokens["word"][at] == _RARE].tobytes(), contexts[at][tokens["context"][at] == _RARE].tobytes()))
-        names = ["group", "row", "twin", "learns", "sizes", "tokens", "rare_words", "rare_contexts"]
+            columns.append((int(group[at[0]]), *map(_squeeze, (
+                row[texts], twin[texts], learns[texts], sizes.astype(np.uint32), word[at], context[at], before[at],
+                codes[at][word[at] == _RARE], contexts[at][context[at] == _RARE]))))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64() if k == 0 else pa.binary()) for k, c in enumerate(zip(*columns))], names=names)
+            [pa.array(c, pa.int64() if k == 0 else pa.binary()) for k, c in enumerate(zip(*columns))],
+            names=["group", "row", "twin", "learns", "sizes", "word", "context", "before", "rare_words", "rare_contexts"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -240,20 +265,17 @@ def _packed_tokens(rows: DataFrame, shared, groups: int) -> DataFrame:
                 done += texts
                 row, twin = _row_keys(ids, tokens, first)
                 context, before, pairs, pair, _, whole = _crowded(known, tokens, first)
-                n, n_context = known.words.of(tokens), known.words.of(context)
-                tag = pairs & np.uint64((1 << _PAIR_BITS) - 1)
-                sent = np.zeros(len(tokens), _TOKEN)
-                sent["low"], sent["high"] = tag & np.uint64(0xFFFFFFFF), (tag >> np.uint64(32)) | np.where(tokens == END, 128, 0).astype(np.uint64)
-                sent["before"] = np.where(before > 0, np.maximum(mix(before) >> np.uint64(32), 1), 0)
-                sent["word"] = known.pack(known.alone(n), n)
-                sent["context"] = known.pack(-np.log10(np.maximum(n_context, 0) + PRIOR), n_context)
+                word, preceding = known.ranks(tokens), known.ranks(before)
+                # Ranks are below 2 ** 31, and the hashes of other words are not. 0: no word before the pair.
+                preceding = np.where(preceding == _RARE, (mix(before) >> np.uint64(32)).astype(np.uint32) | np.uint32(1 << 31), preceding + np.uint32(1))
+                preceding[before == 0] = 0
                 # Tokens of a crowded pair are spread by their triples, over groups of their own.
                 group = np.where(pair >= 0, _triples(pairs, before) % np.uint64(groups) + np.uint64(groups),
                                  (pairs >> np.uint64(_PAIR_BITS)) % np.uint64(groups)).astype(np.int64)
                 keep = ~whole
                 length = np.add.reduceat(keep.astype(np.int64), first[:-1])
                 parts.append((row, twin, np.asarray(learns.to_numpy(zero_copy_only=False)).astype(np.uint8), length,
-                              sent[keep], group[keep], tokens[keep], context[keep]))
+                              group[keep], word[keep], known.ranks(context[keep]), preceding[keep], tokens[keep], context[keep]))
                 held += len(tokens)
                 if held >= _PACKED:
                     yield from [pack(parts)] if any(len(p[4]) for p in parts) else []
@@ -261,34 +283,34 @@ def _packed_tokens(rows: DataFrame, shared, groups: int) -> DataFrame:
             if any(len(p[4]) for p in parts):
                 yield pack(parts)
 
-    return rows.mapInArrow(read, "group long, row binary, twin binary, learns binary, sizes binary, tokens binary, "
-                                 "rare_words binary, rare_contexts binary")
+    return rows.mapInArrow(read, "group long, row binary, twin binary, learns binary, sizes binary, word binary, "
+                                 "context binary, before binary, rare_words binary, rare_contexts binary")
 
 
 def _group_gains(packed: DataFrame, shared, groups: int) -> DataFrame:
     """What the n-grams of each group add to each text. Rows with a code take back what was added for a word that isn't common."""
     def weigh(table: pa.Table) -> pa.Table:
         known = shared.value
-        column = lambda name, dtype: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
-        row, twin, tokens = column("row", np.int64), column("twin", np.int32), column("tokens", _TOKEN)
+        column = lambda name, dtype: _unsqueeze(table.column(name), dtype)
+        row, twin, before = column("row", np.int64), column("twin", np.int32), column("before", np.uint32)
         text = np.repeat(np.arange(len(row)), column("sizes", np.uint32))
         learns = column("learns", np.uint8)[text] > 0
-        pairs = tokens["low"].astype(np.int64) + ((tokens["high"] & 127).astype(np.int64) << 32)
-        before = tokens["before"]
+        word, n = known.words_of(column("word", np.uint32), column("rare_words", np.uint64))
+        context, n_context = known.words_of(column("context", np.uint32), column("rare_contexts", np.uint64))
+        pairs = (mix(mix(context) + word) & np.uint64((1 << _PAIR_BITS) - 1)).astype(np.int64)
         with tempfile.TemporaryDirectory() as folder:
             NgramTrie.of(pairs[learns], before[learns], 1 << _PAIR_BITS, LEAST).save(folder)
             pair, triple = NgramTrie.open(folder).counts(pairs, before)
         if table.column("group")[0].as_py() >= groups:
             pair = _log(known.tags.of(pairs.astype(np.uint64)))
-        gains = _gain(pair, triple, known.unpack(tokens["word"]), known.unpack(tokens["context"]), tokens["high"] < 128)
-        # The words before and after, where they are rare and their n-gram was seen.
+        gains = _gain(pair, triple, np.where(n < 0, 0.0, known.alone(n)),
+                      np.where(n_context < 0, 0.0, -np.log10(np.maximum(n_context, 0) + PRIOR)), word != END)
+        # Where an n-gram was seen, the words that aren't common have to be taken back.
         rows = [(np.arange(len(row)), np.zeros(len(row), np.int64), np.zeros(len(row), np.int32), np.zeros(len(row), np.int32))]
-        for name, codes, seen in (("word", "rare_words", pair > -np.inf), ("context", "rare_contexts", triple > -np.inf)):
-            at = np.flatnonzero(tokens[name] == _RARE)
-            hit = seen[at]
+        for is_word, codes, hit in ((True, word, (n < 0) & (pair > -np.inf)), (False, context, (n_context < 0) & (triple > -np.inf))):
             back = np.full(int(hit.sum()), -1, np.int32)
             none = np.zeros_like(back)
-            rows.append((text[at][hit], column(codes, np.int64)[hit], *((back, none) if name == "word" else (none, back))))
+            rows.append((text[hit], codes[hit].view(np.int64), *((back, none) if is_word else (none, back))))
         owner, code, word, context = (np.concatenate(part) for part in zip(*rows))
         gain = np.concatenate([np.bincount(text, gains, len(row)), np.zeros(len(owner) - len(row))])
         return pa.table({"row": row[owner], "twin": twin[owner], "code": pa.array(code, mask=np.arange(len(owner)) < len(row)),
