@@ -33,6 +33,7 @@ from wardscope.llm.elias_fano import NgramTrie
 from wardscope.llm.labelled import held_out
 from wardscope.llm.tables import read_table
 from wardscope.llm.words import mix, text_blocks, word_hashes
+from wardscope.session import new_work_dir
 
 #: How often a pair or triple must occur to count as seen.
 LEAST = 2
@@ -314,9 +315,16 @@ def _group_gains(packed: DataFrame, shared, groups: int) -> DataFrame:
         owner, code, word, context = (np.concatenate(part) for part in zip(*rows))
         gain = np.concatenate([np.bincount(text, gains, len(row)), np.zeros(len(owner) - len(row))])
         return pa.table({"row": row[owner], "twin": twin[owner], "code": pa.array(code, mask=np.arange(len(owner)) < len(row)),
-                         "word": word, "context": context, "gain": gain})
+                         "word": word, "context": context, "gain": gain.astype(np.float32)})
 
-    return packed.groupBy("group").applyInArrow(weigh, "row long, twin int, code long, word int, context int, gain double")
+    return packed.groupBy("group").applyInArrow(weigh, "row long, twin int, code long, word int, context int, gain float")
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written below the checkpoint folder, compressed, and read from there."""
+    path = new_work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -328,7 +336,7 @@ def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     training = rows.where("learns").select("text")
-    counts = _count(training).checkpoint()
+    counts = _stored(_count(training), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = max(GROUPS, size // GROUP_BYTES)
@@ -340,7 +348,7 @@ def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "tex
     common = _Counts(counts, min(total * COMMON, crowd))
     shared = docs.sparkSession.sparkContext.broadcast(_Known(common, crowded, unit))
 
-    gains = _group_gains(_packed_tokens(rows, shared, groups), shared, groups).checkpoint()
+    gains = _stored(_group_gains(_packed_tokens(rows, shared, groups), shared, groups), "ngram-gains")
     n = F.coalesce("n", F.lit(0))
     alone = F.log10((n + 1) / F.lit(unit))
     taken_back = gains.where("code IS NOT NULL").select("row", "twin", "code", F.lit(0).alias("times"), "word", "context")
