@@ -2,6 +2,7 @@
 
 import random
 
+from wardscope.llm import near_duplicates as near_duplicates_module
 from wardscope.llm.near_duplicates import near_duplicates
 
 
@@ -50,3 +51,14 @@ def test_ever_shorter_copies_stay_linked(spark):
     words = [f"w{i}" for i in range(400)]
     docs = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(400, 200, -20)], "doc_id long, text string")
     assert {r["component_id"] for r in near_duplicates(docs, size=4).collect()} == {220}
+
+
+def test_no_link_of_a_family_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_TEXTS", 60)  # so that the family takes several blocks
+    rng = random.Random(5)
+    texts = [_changed([f"t{i}" for i in range(200)], rng.randrange(1, 9), rng) for _ in range(300)]
+    want = _components([_set(t) for t in texts])
+    assert 20 < len(set(want)) < 280
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["id"]: r["component_id"] for r in near_duplicates(docs, size=4).collect()}
+    assert got == dict(enumerate(want))
