@@ -163,12 +163,20 @@ def vital_hourly_profile(t: ClinicalTables, itemids: Sequence[int] = D.VITAL_ITE
 
     The binned series behind the vital-sign panels, for every admission.  The
     bins of a long admission are separate groups, and the aggregation is partial
-    on the map side, so a long admission is not gathered in one task.
+    on the map side, so a long admission is not gathered in one task.  Labels are
+    attached to the bins, so that measurements are sorted and grouped without them.
     """
-    rows = labelled_measurements(t, itemids)
+    chosen = F.col("itemid").isin(list(itemids))
+    items = t.d_items.where(chosen).groupBy("itemid", "label").agg(F.count(F.lit(1)).alias("_entries"))
+    rows = (t.chartevents.where(chosen).select("row_id", "subject_id", "hadm_id", "charttime", "valuenum", "itemid")
+            .join(F.broadcast(items.select("itemid")), "itemid", "left_semi"))
     binned = _attach_admissions(rows, None).withColumn(
         "hour", F.floor(_hours_since_first()).cast("int"))
-    return binned.groupBy("subject_id", "hadm_id", "itemid", "label", "hour").agg(
+    bins = binned.groupBy("subject_id", "hadm_id", "itemid", "hour").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("valuenum").alias("n_values"),
         F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"),
         F.avg("valuenum").alias("mean_value"))
+    # A measurement counts once for each entry of its item in the dictionary.
+    return bins.join(F.broadcast(items), "itemid").select(
+        "subject_id", "hadm_id", "itemid", "label", "hour", (F.col("n_rows") * F.col("_entries")).alias("n_rows"),
+        (F.col("n_values") * F.col("_entries")).alias("n_values"), "min_value", "max_value", "mean_value")
