@@ -62,3 +62,14 @@ def test_no_link_of_a_family_is_missed(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r["id"]: r["component_id"] for r in near_duplicates(docs, size=4).collect()}
     assert got == dict(enumerate(want))
+
+
+def test_pairs_just_above_the_similarity_are_linked(spark):
+    # Made-up texts at 80.2 %, chosen because the partial keys they share all stand in the same half of the list.
+    rows = []
+    for n in (2507, 3517, 21437, 27757, 33733, 41914, 47303, 50030, 53904, 59719):
+        words = [f"{n}w{i}" for i in range(76)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[:30] + ["x"] + words[31:60] + ["y"] + words[61:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: r["component_id"] for r in near_duplicates(docs, size=4).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
