@@ -23,6 +23,17 @@ def test_a_record_delivered_many_times_stays_once(spark, scratch):
     assert sorted(r.text for r in kept) == sorted([prose(1), prose(2), prose(3)])
 
 
+def test_of_two_texts_just_above_the_similarity_one_stays(spark, scratch):
+    # Made-up texts at 80 %, chosen because the partial keys they share all stand in the same half of the list.
+    rows = []
+    for n in (2572, 4370, 14891, 17596, 22809, 25123, 29401):
+        words = [f"{n}w{i}" for i in range(94)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[:30] + ["x"] + words[31:60] + ["y"] + words[61:]))]
+    docs = spark.createDataFrame(rows, f"{corpus_pipeline.ROW} long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(r[corpus_pipeline.ROW] for r in kept) == [i for i, _ in rows[::2]]
+
+
 def test_a_leak_without_an_id_takes_no_other_row(spark, scratch):
     item = prose(99, 30)
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
