@@ -73,3 +73,14 @@ def test_pairs_just_above_the_similarity_are_linked(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["id"]: r["component_id"] for r in near_duplicates(docs, size=4).collect()}
     assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_similar_texts_that_meet_in_no_table_are_linked(spark):
+    # Made-up texts at exactly 80 %, chosen because each pair shares fewer than two partial keys.
+    rows = []
+    for n in (374455, 675307, 898223, 3762426):
+        words = [f"{c}{n}" for c in "abcdefghi"]
+        rows += [(2 * n, " ".join(words[:8])), (2 * n + 1, " ".join(words)), (2 * n + 10**8, " ".join(words[3:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
