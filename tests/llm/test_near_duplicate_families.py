@@ -84,3 +84,23 @@ def test_similar_texts_that_meet_in_no_table_are_linked(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["id"]: r["component_id"] for r in near_duplicates(docs).collect()}
     assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_a_shingle_of_a_large_family_pairs_its_texts_with_others_only(spark):
+    # Families 1 (200 texts) and 2 (3 texts), and two texts that are alone; one component spans both families.
+    rows = [(7, i, 100, 4 if i in (4, 5, 200) else i, 1 if i < 200 else 2 if i < 203 else i) for i in range(205)]
+    rows[204] = (7, 204, 70, 204, 204)  # too short for the others
+    shared = spark.createDataFrame(rows, "shingle long, id long, n long, component long, family long")
+    got = [(r["id"], r["id_2"]) for r in near_duplicates_module._sharing_pairs(shared, 80).collect()]
+    want = [(a[1], b[1]) for a in rows for b in rows if a[1] < b[1] and a[3] != b[3] and a[4] != b[4] and b[1] != 204]
+    assert sorted(got) == sorted(want)
+    assert len(got) < 4 * len(rows)
+
+
+def test_texts_are_picked_without_a_shuffle(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id", "concat('text ', id) AS text")
+    ids = spark.range(-5000, 5000, 7)
+    picked = near_duplicates_module._picked(texts, ids)
+    assert "Exchange" not in picked._jdf.queryExecution().executedPlan().toString()
+    got, want = {r["id"] for r in picked.collect()}, set(range(-5000, 5000, 7))
+    assert want <= got and len(got) < len(want) + 20
